@@ -35,8 +35,14 @@ def trend_deltas(stats: DataFrame, keys: tuple[str, ...] = ("location",)) -> Dat
     )
 
 
+# Differences of averaged two-decimal readings carry float noise far below this;
+# a change within NOISE of the dead band counts as inside it.
+NOISE = 1e-9
+
+
 def trend_label(delta: Column, deadband: float = TREND_DEADBAND, up: str = "rising", down: str = "falling", flat: str = "stable") -> Column:
-    return F.when(delta > deadband, up).when(delta < -deadband, down).when(delta.isNotNull(), flat)
+    edge = deadband + NOISE
+    return F.when(delta > edge, up).when(delta < -edge, down).when(delta.isNotNull(), flat)
 
 
 def trend_labels(deltas: DataFrame, deadband: float = TREND_DEADBAND) -> DataFrame:

@@ -406,9 +406,11 @@ TREND_LABELS_5M = BASE_CTES + _with(_S5, "s") + """
   coalesce(avg_soil_humidity_5m - lag(avg_soil_humidity_5m) OVER w, 0e0) AS delta_humidity_5m
   FROM s WINDOW w AS (PARTITION BY location ORDER BY window_start))
 SELECT window_start, location, delta_temp_5m,
-  CASE WHEN delta_temp_5m > 0.01 THEN 'rising' WHEN delta_temp_5m < -0.01 THEN 'falling' ELSE 'stable' END AS temp_trend,
+  CASE WHEN delta_temp_5m > 0.01 + 1e-9 THEN 'rising' WHEN delta_temp_5m < -0.01 - 1e-9 THEN 'falling'
+       ELSE 'stable' END AS temp_trend,
   delta_humidity_5m,
-  CASE WHEN delta_humidity_5m > 0.01 THEN 'rising' WHEN delta_humidity_5m < -0.01 THEN 'falling' ELSE 'stable' END
+  CASE WHEN delta_humidity_5m > 0.01 + 1e-9 THEN 'rising' WHEN delta_humidity_5m < -0.01 - 1e-9 THEN 'falling'
+       ELSE 'stable' END
     AS humidity_trend
 FROM d"""
 
