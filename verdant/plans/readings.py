@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdant.operators.cleaning import null_out_of_range
 from verdant.operators.enrich import enrich, join_locations
 from verdant.session import use_utc
-from verdant.sources.tables import table
+from verdant.sources.tables import spread, table
 from verdant.sources.topic import decode_readings, valid_readings
 
 ENRICHED_COLUMNS = (
@@ -46,7 +46,7 @@ ENRICHED_COLUMNS = (
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return table(spark, tables_dir, "farm_messages")
+    return spread(table(spark, tables_dir, "farm_messages"))
 
 
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,5 +10,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small topic dump stored as one large Parquet row group is read by one
+    task; the decode that follows is CPU-bound, so spreading the raw messages
+    pays for its shuffle. Large inputs already have more splits than cores and
+    are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
     return table(spark, tables_dir, name).schema

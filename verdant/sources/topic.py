@@ -87,6 +87,16 @@ def _malformed(text: Column, parsed: Column) -> Column:
     )
 
 
+def _once(*columns: Column) -> Column:
+    """Evaluate ``columns`` once per row as the fields of a one-row generator.
+
+    Filters on the outputs cannot be pushed below a generator, so a later
+    ``reject_reason IS NULL`` does not make Catalyst inline (and re-run) the
+    JSON parse inside the filter condition.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def decode_readings(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
     """Decode topic messages into readings with ``reject_reason`` (see module doc).
 
@@ -94,19 +104,24 @@ def decode_readings(messages: DataFrame, value: str = "value", keep: tuple[str,
     carried in front of the decoded reading (``value`` may be one of them).
     """
     text = F.col(value).cast("string")
-    staged = messages.select(
+    parsed = messages.select(
         *[F.col(c) for c in keep],
-        F.col(value).isNull().alias("_empty"),
-        F.when(F.col(value).isNotNull(), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"})).alias("_r"),
-        text.alias("_text"),
+        _once(
+            F.col(value).isNull().alias("_empty"),
+            F.when(F.col(value).isNotNull(), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"})).alias("_r"),
+            text.alias("_text"),
+        ),
     )
-    staged = staged.select(
+    ok_parse = ~F.col("_empty") & ~_malformed(F.col("_text"), F.col("_r"))
+    judged = parsed.select(
         *[F.col(c) for c in keep],
-        "_empty",
         "_r",
-        (~F.col("_empty") & _malformed(F.col("_text"), F.col("_r"))).alias("_malformed"),
+        _once(
+            F.when(F.col("_empty"), "empty").when(~ok_parse, "malformed").alias("_reason"),
+            F.when(ok_parse, event_time(F.col("_r").getField("timestamp"))).alias("event_ts"),
+        ),
     )
-    ok = ~F.col("_empty") & ~F.col("_malformed")
+    ok = F.col("_reason").isNull()
 
     def field(name: str) -> Column:
         c = F.col("_r").getField(name)
@@ -114,15 +129,11 @@ def decode_readings(messages: DataFrame, value: str = "value", keep: tuple[str,
             c = nan_to_null(c)
         return F.when(ok, c).alias(name)
 
-    fields = {name: field(name) for name in READING_FIELDS}
-    ts = F.when(ok, event_time(F.col("_r").getField("timestamp")))
-    return staged.select(
+    reason = F.coalesce(F.col("_reason"), F.when(F.col("event_ts").isNull(), F.lit("bad_time"))).alias("reject_reason")
+    return judged.select(
         *[F.col(c) for c in keep],
-        F.when(F.col("_empty"), "empty")
-        .when(F.col("_malformed"), "malformed")
-        .when(ts.isNull(), "bad_time")
-        .alias("reject_reason"),
-        *[ts.alias("event_ts") if name == "event_ts" else fields[name] for name in READING_COLUMNS],
+        reason,
+        *[F.col("event_ts") if name == "event_ts" else field(name) for name in READING_COLUMNS],
     )
 
 
