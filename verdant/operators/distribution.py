@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.operators.sizing import bounded_broadcast
+from verdant.session import reuse
 
 
 def iqr_outliers(readings: DataFrame, value: str = "soil_temperature_c", k: float = 1.5) -> DataFrame:
@@ -16,8 +17,10 @@ def iqr_outliers(readings: DataFrame, value: str = "soil_temperature_c", k: floa
     memory in its number of distinct values, not its rows. The per-(site, day)
     quartiles are joined back, broadcast when their size is proven small.
     """
-    base = readings.filter(F.col("location").isNotNull() & F.col(value).isNotNull()).select(
-        "msg_offset", "location", F.to_date("event_ts").alias("day"), value
+    base = reuse(
+        readings.filter(F.col("location").isNotNull() & F.col(value).isNotNull()).select(
+            "msg_offset", "location", F.to_date("event_ts").alias("day"), value
+        )
     )
     quartiles = base.groupBy("location", "day").agg(
         F.percentile(value, F.lit(0.25)).alias("q1"), F.percentile(value, F.lit(0.75)).alias("q3")

@@ -58,3 +58,22 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df):
+    """Materialise a DataFrame that a plan reads twice, instead of recomputing it.
+
+    Two-phase operators (a small summary first, then the main pass) would
+    otherwise decode the raw messages twice. The narrow intermediate is written
+    once with a reliable ``checkpoint()`` into the shared ``spark.checkpoint.dir``
+    (which also cuts its lineage, so lost executors do not force a re-decode).
+    Without that setting, or on a stream, the plan is left to recompute.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        return df
+    spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
