@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from verdant.config import DEFAULT_GRADES, GradeCuts
 from verdant.functions import rules
+from verdant.functions.durations import micros
 
 
 def count_flag(name: str) -> Column:
@@ -47,6 +48,64 @@ def window_aggregate(
     return flatten_window(agg)
 
 
+def pane_aggregate(
+    df: DataFrame,
+    measures: dict[str, tuple[str, str | None]],
+    size: str,
+    slide: str,
+    keys: tuple[str, ...] = ("location",),
+    ts: str = "event_ts",
+) -> DataFrame:
+    """Sliding-window aggregate computed from per-slide panes.
+
+    Rows are first combined into one partial per (key, slide-long pane): sums,
+    counts and within-pane squared deviations. Each pane then contributes to the
+    ``size/slide`` windows holding it, and windows merge their panes. The rows
+    are aggregated once instead of once per window (x5 for 5 minutes by 1,
+    x12 for 1 hour by 5); only the much smaller pane table is expanded.
+
+    ``measures`` maps an output name to ``(kind, column)``: ``avg``, ``std``
+    (sample deviation, NULL below two values), ``flags`` (rows whose column is
+    1) or ``rows`` (all rows). Deviations merge pane moments exactly
+    (``M2 = sum M2_i + sum n_i mean_i^2 - (sum x)^2 / n``).
+    """
+    size_us, slide_us = micros(size), micros(slide)
+    if size_us % slide_us:
+        raise ValueError("window size must be a multiple of the slide")
+    t = F.unix_micros(F.col(ts))
+    partial: list[Column] = []
+    for name, (kind, col) in measures.items():
+        if kind in ("avg", "std"):
+            partial += [F.sum(col).alias(f"{name}__s"), F.count(col).alias(f"{name}__n")]
+        if kind == "std":
+            partial.append(F.coalesce(F.var_pop(col) * F.count(col), F.lit(0.0)).alias(f"{name}__m2"))
+            partial.append(F.coalesce(F.avg(col) * F.avg(col) * F.count(col), F.lit(0.0)).alias(f"{name}__q"))
+        if kind == "flags":
+            partial.append(F.count_if(F.col(col) == 1).alias(f"{name}__n"))
+        if kind == "rows":
+            partial.append(F.count(F.lit(1)).alias(f"{name}__n"))
+    panes = df.groupBy(*keys, (t - F.pmod(t, F.lit(slide_us))).alias("_pane")).agg(*partial)
+    k = F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1)))
+    spread = panes.withColumn("_k", k).withColumn("_ws", F.col("_pane") - F.col("_k").cast("bigint") * F.lit(slide_us).cast("bigint"))
+    final: list[Column] = []
+    for name, (kind, _) in measures.items():
+        n = F.sum(f"{name}__n")
+        if kind == "avg":
+            final.append(F.try_divide(F.sum(f"{name}__s"), n).alias(name))
+        elif kind == "std":
+            m2 = F.sum(f"{name}__m2") + F.sum(f"{name}__q") - F.sum(f"{name}__s") * F.sum(f"{name}__s") / n
+            final.append(F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1))).alias(name))
+        else:
+            final.append(n.cast("bigint").alias(name))
+    windows = spread.groupBy("_ws", *keys).agg(*final)
+    return windows.select(
+        F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+        *keys,
+        *measures,
+    )
+
+
 def _common_averages(suffix: str) -> dict[str, Column]:
     return {
         f"avg_soil_temp_{suffix}": F.avg("soil_temperature_c"),
@@ -56,8 +115,33 @@ def _common_averages(suffix: str) -> dict[str, Column]:
     }
 
 
+def _pane_measures(suffix: str, extra: dict[str, tuple[str, str | None]]) -> dict[str, tuple[str, str | None]]:
+    return {
+        f"avg_soil_temp_{suffix}": ("avg", "soil_temperature_c"),
+        f"avg_soil_humidity_{suffix}": ("avg", "soil_humidity_percent"),
+        f"avg_salinity_{suffix}": ("avg", "soil_salinity_ds_m"),
+        f"avg_env_health_score_{suffix}": ("avg", "env_health_score"),
+    } | extra
+
+
 def stats_5m(df: DataFrame, size: str = "5 minutes", slide: str = "1 minute", keys: tuple[str, ...] = ("location",)) -> DataFrame:
-    """Sliding short-term statistics, the base of trend deltas and z-scores."""
+    """Sliding short-term statistics, the base of trend deltas and z-scores.
+
+    Batch input is aggregated through panes; streams use Spark's window expansion.
+    """
+    if not df.isStreaming:
+        spec = _pane_measures(
+            "5m",
+            {
+                "std_soil_temp_5m": ("std", "soil_temperature_c"),
+                "std_soil_humidity_5m": ("std", "soil_humidity_percent"),
+                "anomaly_temp_count_5m": ("flags", "is_anomaly_temp"),
+                "anomaly_humidity_count_5m": ("flags", "is_anomaly_humidity"),
+                "error_count_5m": ("flags", "is_sensor_error"),
+                "records_5m": ("rows", None),
+            },
+        )
+        return pane_aggregate(df, spec, size, slide, keys)
     m = _common_averages("5m") | {
         "std_soil_temp_5m": F.stddev_samp("soil_temperature_c"),
         "std_soil_humidity_5m": F.stddev_samp("soil_humidity_percent"),
@@ -70,7 +154,21 @@ def stats_5m(df: DataFrame, size: str = "5 minutes", slide: str = "1 minute", ke
 
 
 def stats_1h(df: DataFrame, size: str = "1 hour", slide: str = "5 minutes", keys: tuple[str, ...] = ("location",)) -> DataFrame:
-    """Sliding hourly statistics, the base of reliability scores and anomaly rates."""
+    """Sliding hourly statistics, the base of reliability scores and anomaly rates.
+
+    Batch input is aggregated through panes; streams use Spark's window expansion.
+    """
+    if not df.isStreaming:
+        spec = _pane_measures(
+            "1h",
+            {
+                "std_soil_temp_1h": ("std", "soil_temperature_c"),
+                "error_count_1h": ("flags", "is_sensor_error"),
+                "records_1h": ("rows", None),
+                "anomaly_temp_count_1h": ("flags", "is_anomaly_temp"),
+            },
+        )
+        return pane_aggregate(df, spec, size, slide, keys)
     m = _common_averages("1h") | {
         "std_soil_temp_1h": F.stddev_samp("soil_temperature_c"),
         "error_count_1h": count_flag("is_sensor_error"),
