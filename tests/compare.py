@@ -82,3 +82,8 @@ def compare(spark_df, con, sql: str, digits: int = 6) -> tuple[bool, str]:
     extra = list((got - want).elements())[:3]
     lack = list((want - got).elements())[:3]
     return False, f"spark {sum(got.values())} vs reference {sum(want.values())}; spark-only {extra}; reference-only {lack}"
+
+
+def diff_report(got: list[tuple], want: list[tuple], n: int = 3) -> str:
+    g, w = Counter(got), Counter(want)
+    return f"{len(got)} vs {len(want)}; only got {list((g - w).elements())[:n]}; only want {list((w - g).elements())[:n]}"
