@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from verdant.ml.fault_model import FaultModel, train_fault_model
 from verdant.operators.kpis import latest_kpi_rows
+from verdant.operators.quality import registry_conflicts
 from verdant.plans import readings as R
 from verdant.schema import READING_FIELDS, READING_SCHEMA
 from verdant.session import run_dir
@@ -47,9 +48,21 @@ def read_archive_export(spark: SparkSession, out_dir: str, fmt: str) -> DataFram
     return reader.json(f"{out_dir}/json").select(*READING_FIELDS, "event_date")
 
 
-def load_location_dimension(spark: SparkSession, tables_dir: str, warehouse: JdbcWarehouse, name: str = "dim_location") -> DataFrame:
-    """Replace the warehouse dimension with the registry, then read it back for enrichment."""
-    warehouse.replace(R.location_dimension(R.registry(spark, tables_dir)), name)
+def load_location_dimension(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse: JdbcWarehouse,
+    name: str = "dim_location",
+    conflicts: str = "dim_location_conflicts",
+) -> DataFrame:
+    """Replace the warehouse dimension with the registry, then read it back for enrichment.
+
+    Registry names that are NULL, padded or shared are written to ``conflicts``
+    first, so they are on record before the dimension changes.
+    """
+    registry = R.registry(spark, tables_dir)
+    warehouse.replace(registry_conflicts(registry), conflicts)
+    warehouse.replace(R.location_dimension(registry), name)
     return warehouse.read(name)
 
 

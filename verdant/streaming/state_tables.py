@@ -1,0 +1,73 @@
+"""Per-batch state carried across micro-batches: site current state and late readings.
+
+Both keep a small state table written under the micro-batch id, so a replayed
+batch reads the same prior state and writes the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from verdant.config import LATENESS
+from verdant.operators.quality import late_arrivals
+from verdant.plans.jobs import latest_per_site
+
+
+def _prior(spark, path: str, batch_id: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return None
+
+
+def late_for_batch(readings: DataFrame, batch_id: int, state_path: str, delay: str = LATENESS) -> DataFrame:
+    """Readings of this batch more than ``delay`` behind the stream's progress.
+
+    Progress before the batch is the greatest event time of all earlier batches,
+    stored per batch; within the batch it grows in (broker_ts, msg_offset) order.
+    """
+    spark = readings.sparkSession
+    base = readings.select("msg_offset", "location", "event_ts", "broker_ts")
+    prior = _prior(spark, state_path, batch_id)
+    carried = base
+    if prior is not None:
+        start = prior.agg(F.max("progress").alias("event_ts")).filter(F.col("event_ts").isNotNull())
+        carried = base.unionByName(
+            start.select(
+                F.lit(None).cast("bigint").alias("msg_offset"),
+                F.lit(None).cast("string").alias("location"),
+                "event_ts",
+                F.lit("0001-01-01 00:00:00").cast("timestamp").alias("broker_ts"),
+            )
+        )
+    late = late_arrivals(carried, delay).filter(F.col("msg_offset").isNotNull())
+    progress = carried.agg(F.max("event_ts").alias("progress"))
+    progress.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+    return late
+
+
+def site_state_for_batch(enriched: DataFrame, batch_id: int, state_path: str) -> DataFrame:
+    """Each site's latest reading and reading count after this batch.
+
+    A late reading older than the stored one never replaces it; counts add up.
+    """
+    spark = enriched.sparkSession
+    fresh = latest_per_site(enriched.filter(F.col("location").isNotNull()))
+    prior = _prior(spark, state_path, batch_id)
+    if prior is not None:
+        last = F.max_by(F.struct(*[c for c in fresh.columns if c != "location"]), F.col("batch_id"))
+        stored = prior.groupBy("location").agg(last.alias("_s")).select("location", "_s.*")
+        both = stored.unionByName(fresh)
+        best = F.max_by(
+            F.struct(*[c for c in fresh.columns if c not in ("location", "readings_total")]),
+            F.struct("last_event_ts", "msg_offset"),
+        )
+        fresh = both.groupBy("location").agg(best.alias("_b"), F.sum("readings_total").alias("readings_total")).select(
+            "location", "_b.*", "readings_total"
+        )
+    fresh = fresh.select("location", "location_id", "last_event_ts", "msg_offset", "soil_temperature_c",
+                         "soil_humidity_percent", "env_health_score", "needs_watering", "is_sensor_error", "readings_total")
+    fresh.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+    return spark.read.parquet(f"{state_path}/batch_id={batch_id}")
