@@ -51,6 +51,7 @@ from verdant.operators.windows import (
 )
 from verdant.plans import readings as R
 from verdant.schema import READING_COLUMNS
+from verdant.session import use_utc
 from verdant.sources.archives import csv_archive_rows, json_archive_rows
 from verdant.sources.tables import table
 from verdant.sources.topic import decode_readings
@@ -168,7 +169,7 @@ def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    R.messages(spark, tables_dir)
+    use_utc(spark)
     return table(spark, tables_dir, "archive_files")
 
 
@@ -342,7 +343,7 @@ def daily_kpis_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_store_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI table with stale duplicate rows removed."""
-    R.messages(spark, tables_dir)
+    use_utc(spark)
     return kpi_ops.latest_kpi_rows(table(spark, tables_dir, "kpi_store"))
 
 

@@ -18,10 +18,14 @@ def spread(df: DataFrame) -> DataFrame:
     pays for its shuffle. Large inputs already have more splits than cores and
     are left alone (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no RDD view of the plan (e.g. a remote session): leave the scan as it is
+    return df if splits >= cores else df.repartition(cores)
 
 
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
