@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions.parsing import event_time, nan_to_null
-from verdant.schema import METRICS, READING_COLUMNS, READING_FIELDS, READING_SCHEMA
+from verdant.schema import METRICS, READING_COLUMNS, READING_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(READING_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
