@@ -49,6 +49,7 @@ def test_grades(spark):
 
 
 def test_location_join(spark):
+    # A made-up registry: one name under two ids, and a second site.
     dim = spark.createDataFrame(
         [(5, "حقل ٦", "Tomatoes", 1.0, 2.0), (3, "حقل ٦", None, 1.0, 2.0), (7, "Farm B", "Peppers", 1.0, 2.0)],
         "location_id bigint, location_name string, crop_type string, latitude float, longitude float",
