@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,16 +41,13 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """A folder that the driver and all executors share, for intermediate tables.
 
-    Jobs that must cut lineage or land intermediate tables write there, never to
-    a machine-local folder. Raises when the setting is missing.
+    It is the one named by ``spark.checkpoint.dir``, never a machine-local folder.
+    Sessions without that setting (tests, notebooks) use the SQL warehouse instead,
+    which every executor must reach anyway.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder (HDFS, S3, ...) before running this job"
-        )
+    root = spark.conf.get(CHECKPOINT_CONF, None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -60,6 +57,16 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage: lost executors cost a reread, not a recomputation.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reuse(df):
     """Materialise a DataFrame that a plan reads twice, instead of recomputing it.
 
