@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm.contamination import contamination
 from verdant.llm.exact_copies import find_copies
+from verdant.llm.near_copies import join_similar
 from verdant.llm.repeated_passages import remove_repeated_passages
 from verdant.sources.tables import table
 
@@ -34,3 +35,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of it that stays."""
     found = find_copies(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return join_similar(table(spark, tables_dir, "documents"))

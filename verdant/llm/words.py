@@ -102,6 +102,16 @@ class Words:
         at = at[self.doc[at] == self.doc[at + n - 1]] if len(at) else at
         return at, mix(_span_sums(self.hash, at, at + n, _WORDS))
 
+    def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every run of ``n`` words; of all words where a text has fewer."""
+        at, hashes = self.grams(n)
+        counts = np.diff(self.offsets)
+        short = np.flatnonzero((counts > 0) & (counts < n))
+        whole = mix(_span_sums(self.hash, self.offsets[short], self.offsets[short + 1], _WORDS) + counts[short].astype(np.uint64))
+        docs = np.concatenate([self.doc[at], short])
+        order = np.argsort(docs, kind="stable")
+        return docs[order], np.concatenate([hashes, whole])[order]
+
 
 def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, UTF-8 bytes, offsets) for slices of whole texts; NULL is empty."""
