@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from verdant.llm.contamination import contamination
 from verdant.llm.exact_copies import find_copies
+from verdant.llm.language import fit_language_model
 from verdant.llm.near_copies import join_similar
 from verdant.llm.repeated_passages import remove_repeated_passages
+from verdant.llm.toxicity import fit_examples
 from verdant.sources.tables import table
 
 
@@ -40,3 +42,23 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
     return join_similar(table(spark, tables_dir, "documents"))
+
+
+def _fold(folds: int):
+    """The part of a fixed split that a document belongs to."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    model = fit_language_model(docs.where(_fold(3) != 1), F.col("lang"))
+    return model.predict(docs).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
+    index = fit_examples(docs.select("doc_id", "text").join(labels, "doc_id"), F.col("toxic"))
+    return index.predict(docs).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
