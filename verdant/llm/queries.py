@@ -9,6 +9,8 @@ from verdant.llm.contamination import contamination
 from verdant.llm.exact_copies import find_copies
 from verdant.llm.language import fit_language_model
 from verdant.llm.near_copies import join_similar
+from verdant.llm.packing import pack
+from verdant.llm.page_text import extract_main_text
 from verdant.llm.repeated_passages import remove_repeated_passages
 from verdant.llm.toxicity import fit_examples
 from verdant.sources.tables import table
@@ -62,3 +64,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
     index = fit_examples(docs.select("doc_id", "text").join(labels, "doc_id"), F.col("toxic"))
     return index.predict(docs).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bucket and batch for training."""
+    return pack(table(spark, tables_dir, "documents"))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 
 def per_label_sample(labelled: DataFrame, label: Column, rows: int) -> DataFrame:
-    """At most ``rows`` rows (text, label) of every label, in the fixed order of a hash of the text.
+    """At most ``rows`` distinct texts of every label, as (text, label).
 
-    Each task sends on no more than it could contribute, so no label gathers in one place.
+    The texts with the smallest hashes are taken, so every run takes the same ones. Only hashes
+    are shuffled to find where to stop; texts are filtered where they are.
     """
-    known = labelled.select("text", label.alias("label")).where("label is not null and text is not null")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"))
-    return known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place")
+    known = labelled.select("text", label.alias("label")).where("label is not null and text is not null").withColumn("place", F.xxhash64("text"))
+    order = Window.partitionBy("label").orderBy("place")
+    places = known.select("label", "place").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
+    last = places.groupBy("label").agg(F.max("place").alias("last"))
+    return known.join(last, "label").where("place <= last").select("text", "label").distinct()
