@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from verdant.llm.contamination import contamination
 from verdant.llm.exact_copies import find_copies
 from verdant.llm.language import fit_language_model
+from verdant.llm.licenses import scan_licenses
 from verdant.llm.near_copies import join_similar
 from verdant.llm.packing import pack
 from verdant.llm.page_text import extract_main_text
 from verdant.llm.repeated_passages import remove_repeated_passages
+from verdant.llm.surrogates import replace_personal_data
 from verdant.llm.toxicity import fit_examples
 from verdant.sources.tables import table
 
+# Makes the published results repeatable. Use a secret of your own for data that you share.
+EXAMPLE_KEY = "not-a-secret"
+
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's share of benchmark passages, with a digest of the items found."""
@@ -74,3 +79,14 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's bucket and batch for training."""
     return pack(table(spark, tables_dir, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by made-up data."""
+    return replace_personal_data(table(spark, tables_dir, "documents"), EXAMPLE_KEY)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licence notices."""
+    found = scan_licenses(table(spark, tables_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
