@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from verdant.session import run_dir
 
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, and a task gives its local copy up as soon as the batch is in the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 # Files of fingerprints that one micro-batch takes.
 FILES_PER_BATCH = 10_000
 
@@ -38,13 +41,15 @@ def track_copies(spark: SparkSession, arrivals: str, store: str, files_per_batch
 
     stream = spark.readStream.schema(spark.read.parquet(arrivals).schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
     entries = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "file")).alias("keep"), F.count("*").alias("copies"))
-    before = spark.conf.get(PROVIDER_CONF)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = entries.writeStream.outputMode("update").option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True).foreachBatch(save).start()
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER_CONF, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     schema = "digest binary, keep struct<doc_id: long, file: string>, copies long"
     latest = spark.read.schema(schema).parquet(f"{store}/entries").groupBy("digest").agg(F.max(F.struct("copies", "keep")).alias("last"))
     return latest.select("digest", F.col("last.keep.doc_id").alias("keep_id"), F.col("last.keep.file").alias("file"), F.col("last.copies").alias("copies"))
