@@ -21,8 +21,8 @@ def event_time(text: Column) -> Column:
 
 
 def nan_to_null(value: Column) -> Column:
-    """NaN compares greater than every number in Spark; turn it into NULL."""
-    return F.when(~F.isnan(value), value)
+    """NaN compares greater than every number in Spark; turn it, and infinity, into NULL."""
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 
 def metric(text: Column) -> Column:

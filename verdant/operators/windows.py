@@ -48,6 +48,12 @@ def window_aggregate(
     return flatten_window(agg)
 
 
+def _merged_squares(panes: Column, mean: Column) -> Column:
+    """Sum of squared distances to ``mean`` over a window's few panes (n, mean, m2), in a fixed order."""
+    squares = F.transform(F.array_sort(panes), lambda p: p.m2 + p.n * (p.mean - mean) * (p.mean - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
+
+
 def pane_aggregate(
     df: DataFrame,
     measures: dict[str, tuple[str, str | None]],
@@ -66,8 +72,8 @@ def pane_aggregate(
 
     ``measures`` maps an output name to ``(kind, column)``: ``avg``, ``std``
     (sample deviation, NULL below two values), ``flags`` (rows whose column is
-    1) or ``rows`` (all rows). Deviations merge pane moments exactly
-    (``M2 = sum M2_i + sum n_i mean_i^2 - (sum x)^2 / n``).
+    1) or ``rows`` (all rows). Deviations merge the panes' squared deviations and
+    the distances of their means from the window's mean, which stay small.
     """
     size_us, slide_us = micros(size), micros(slide)
     if size_us % slide_us:
@@ -78,8 +84,7 @@ def pane_aggregate(
         if kind in ("avg", "std"):
             partial += [F.sum(col).alias(f"{name}__s"), F.count(col).alias(f"{name}__n")]
         if kind == "std":
-            partial.append(F.coalesce(F.var_pop(col) * F.count(col), F.lit(0.0)).alias(f"{name}__m2"))
-            partial.append(F.coalesce(F.avg(col) * F.avg(col) * F.count(col), F.lit(0.0)).alias(f"{name}__q"))
+            partial.append(F.when(F.count(col) > 0, F.struct(F.count(col).alias("n"), F.avg(col).alias("mean"), (F.var_pop(col) * F.count(col)).alias("m2"))).alias(f"{name}__m"))
         if kind == "flags":
             partial.append(F.count_if(F.col(col) == 1).alias(f"{name}__n"))
         if kind == "rows":
@@ -93,8 +98,9 @@ def pane_aggregate(
         if kind == "avg":
             final.append(F.try_divide(F.sum(f"{name}__s"), n).alias(name))
         elif kind == "std":
-            m2 = F.sum(f"{name}__m2") + F.sum(f"{name}__q") - F.sum(f"{name}__s") * F.sum(f"{name}__s") / n
-            final.append(F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1))).alias(name))
+            mean = F.try_divide(F.sum(f"{name}__s"), n)
+            m2 = _merged_squares(F.collect_list(f"{name}__m"), mean)
+            final.append(F.when(n >= 2, F.sqrt(m2 / (n - 1))).alias(name))
         else:
             final.append(n.cast("bigint").alias(name))
     windows = spread.groupBy("_ws", *keys).agg(*final)

@@ -16,7 +16,7 @@ from verdant.operators.quality import registry_conflicts
 from verdant.plans import readings as R
 from verdant.schema import READING_FIELDS, READING_SCHEMA
 from verdant.session import run_dir
-from verdant.sinks.files import CSV_OPTIONS, archive_readings
+from verdant.sinks.files import CSV_READ_OPTIONS, archive_readings
 from verdant.sinks.warehouse import JdbcWarehouse
 from verdant.sources.archives import stream_csv_folder
 from verdant.sources.tables import table
@@ -32,7 +32,7 @@ def export_archives(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or run_dir(spark, "archive-export")
     archive_readings(R.readings(spark, tables_dir), f"{out}/csv", f"{out}/json")
-    csv = spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(f"{out}/csv")
+    csv = spark.read.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{out}/csv")
     js = spark.read.schema(EXPORT_SCHEMA).json(f"{out}/json")
     counts = csv.select(F.lit("csv").alias("format"), "event_date").unionByName(
         js.select(F.lit("json").alias("format"), "event_date")
@@ -44,7 +44,7 @@ def read_archive_export(spark: SparkSession, out_dir: str, fmt: str) -> DataFram
     """Read an exported archive back under the 16-field schema (plus ``event_date``)."""
     reader = spark.read.schema(EXPORT_SCHEMA)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(f"{out_dir}/csv").select(*READING_FIELDS, "event_date")
+        return reader.options(**CSV_READ_OPTIONS).csv(f"{out_dir}/csv").select(*READING_FIELDS, "event_date")
     return reader.json(f"{out_dir}/json").select(*READING_FIELDS, "event_date")
 
 

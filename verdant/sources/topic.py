@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions.parsing import event_time, nan_to_null
-from verdant.schema import METRICS, READING_COLUMNS, READING_SCHEMA
+from verdant.schema import FLAGS, METRICS, READING_COLUMNS, READING_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(READING_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_FLAT_OBJECT = r"^\s*\{[^{}']*+\}\s*$"
+# How JSON values other than strings look once the reader has turned them into text.
+_NOT_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
 
 MESSAGE_COLUMNS = ("msg_offset", "msg_partition", "broker_ts")
 
@@ -76,15 +79,19 @@ def read_kafka(
 def _malformed(text: Column, parsed: Column) -> Column:
     """Not UTF-8, or not exactly one JSON object.
 
-    The typed parse fills ``_corrupt_record`` both for broken JSON and for a
-    wrongly typed field; only in the first case does a schema-free parse of the
-    text as an object fail too. The second parse runs only on flagged rows.
+    A typed parse ignores what follows the first object and accepts single quotes.
+    Flat objects without either need no further check; any other text is parsed
+    again as the only element of an array.
     """
-    return (
-        ~F.is_valid_utf8(text)
-        | parsed.isNull()
-        | (parsed.getField(_CORRUPT).isNotNull() & F.from_json(text, _ANY_OBJECT).isNull())
-    )
+    flat = text.rlike(_FLAT_OBJECT) & parsed.getField(_CORRUPT).isNull()
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, {"allowSingleQuotes": "false"})) == 1
+    return ~F.is_valid_utf8(text) | parsed.isNull() | ~F.when(flat, F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
+
+
+def _only_text(name: str, value: Column, text: Column) -> Column:
+    """NULL where a text field was sent as a number, boolean, array or object."""
+    sent = F.from_json(text, f"{name} variant").getField(name)
+    return F.when(~value.rlike(_NOT_TEXT), value).when(F.schema_of_variant(sent) == "STRING", value)
 
 
 def _once(*columns: Column) -> Column:
@@ -116,6 +123,7 @@ def decode_readings(messages: DataFrame, value: str = "value", keep: tuple[str,
     judged = parsed.select(
         *[F.col(c) for c in keep],
         "_r",
+        "_text",
         _once(
             F.when(F.col("_empty"), "empty").when(~ok_parse, "malformed").alias("_reason"),
             F.when(ok_parse, event_time(F.col("_r").getField("timestamp"))).alias("event_ts"),
@@ -127,6 +135,8 @@ def decode_readings(messages: DataFrame, value: str = "value", keep: tuple[str,
         c = F.col("_r").getField(name)
         if name in METRICS:
             c = nan_to_null(c)
+        elif name not in FLAGS:
+            c = _only_text(name, c, F.col("_text"))
         return F.when(ok, c).alias(name)
 
     reason = F.coalesce(F.col("_reason"), F.when(F.col("event_ts").isNull(), F.lit("bad_time"))).alias("reject_reason")
