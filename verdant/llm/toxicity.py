@@ -136,13 +136,14 @@ class ExampleIndex:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")
 
 
-def fit_examples(labelled: DataFrame, toxic: Column) -> ExampleIndex:
+def fit_examples(labelled: DataFrame, toxic: Column, totals: dict[int, int] | None = None) -> ExampleIndex:
     """Index labelled texts (text, and a label that is 1 if toxic, else 0); unlabelled rows are left out.
 
-    At most EXAMPLES_PER_LABEL texts of each label are used, weighted by how many there are.
+    At most EXAMPLES_PER_LABEL texts of each label are used, weighted by how many there are. If
+    ``labelled`` is itself a sample, ``totals`` tells how many texts each label has in all.
     """
     examples = stored(per_label_sample(labelled, toxic.cast("int"), EXAMPLES_PER_LABEL), "toxicity-examples")
-    totals = {r.label: r["count"] for r in labelled.where("text is not null").groupBy(toxic.cast("int").alias("label")).count().collect() if r.label is not None}
+    totals = totals or {r.label: r["count"] for r in labelled.where("text is not null").groupBy(toxic.cast("int").alias("label")).count().collect() if r.label is not None}
     sampled = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
     n_bad, n_good = sampled.get(1, 0), sampled.get(0, 0)
     counts = examples.mapInArrow(_count_terms, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -165,7 +166,7 @@ def fit_examples(labelled: DataFrame, toxic: Column) -> ExampleIndex:
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(words.first, words.n_docs), *lists], ["label", "terms", "weights"])
 
     rows = examples.mapInArrow(run, "label int, terms array<long>, weights array<double>").collect() if chosen else []
-    scale = {label: totals[label] / sampled[label] for label in sampled}
+    scale = {label: totals.get(label, 0) / sampled[label] for label in sampled}
     silent = [sum(scale[r.label] for r in rows if not r.terms and r.label == label) for label in (0, 1)]
     base_rate = (silent[1] + 0.1) / (sum(silent) + 1) if rows else totals.get(1, 0) / max(1, sum(totals.values()))
     rows = sorted((r for r in rows if r.terms), key=lambda r: (r.terms, r.weights, r.label))  # like examples share blocks
