@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.operators.sizing import bounded_broadcast
+from verdant.session import stored
+
 
 def per_label_sample(labelled: DataFrame, label: Column, rows: int) -> DataFrame:
     """At most ``rows`` distinct texts of every label, as (text, label).
@@ -15,5 +18,6 @@ def per_label_sample(labelled: DataFrame, label: Column, rows: int) -> DataFrame
     known = labelled.select("text", label.alias("label")).where("label is not null and text is not null").withColumn("place", F.xxhash64("text"))
     order = Window.partitionBy("label").orderBy("place")
     places = known.select("label", "place").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
-    last = places.groupBy("label").agg(F.max("place").alias("last"))
-    return known.join(last, "label").where("place <= last").select("text", "label").distinct()
+    last = stored(places.groupBy("label").agg(F.max("place").alias("last")), "sample-ends")
+    # One row per label: sent to the texts, which would otherwise all be dealt out by label.
+    return known.join(bounded_broadcast(last), "label").where("place <= last").select("text", "label").distinct()
