@@ -90,6 +90,20 @@ FACT_COLUMNS = (
     "ml_anomaly_score",
     "is_sensor_error",
 )
+DEBUG_COLUMNS = (
+    "msg_offset",
+    "window_start",
+    "event_ts",
+    "location",
+    "soil_temperature_c",
+    "soil_humidity_percent",
+    "is_outlier_temp_z",
+    "is_outlier_hum_z",
+    "needs_watering",
+    "possible_overheating",
+    "env_health_score",
+    "ml_anomaly_score",
+)
 KPI_TOPIC_COLUMNS = kpi_ops.KPI_COLUMNS
 TREND_COLUMNS = (
     "window_start",
@@ -452,6 +466,11 @@ def scored_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scored_events_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the application prints for debugging: the main columns of each event in each of its windows."""
+    return score_events(R.enriched(spark, tables_dir), slide="1 minute").select(*DEBUG_COLUMNS)
+
+
 def fact_rows(scored: DataFrame) -> DataFrame:
     return scored.select(*FACT_COLUMNS)
 

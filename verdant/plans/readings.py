@@ -72,10 +72,16 @@ def location_dimension(dim: DataFrame) -> DataFrame:
     )
 
 
-def enrich_readings(valid: DataFrame, dim: DataFrame) -> DataFrame:
-    """Clean, join the location dimension, and enrich valid readings."""
-    joined = join_locations(null_out_of_range(valid), location_dimension(dim))
-    return enrich(joined).select(*ENRICHED_COLUMNS)
+def enrich_readings(valid: DataFrame, dim: DataFrame, model=None) -> DataFrame:
+    """Clean, join the location dimension, and enrich valid readings.
+
+    A trained :class:`verdant.ml.fault_model.FaultModel` judges the readings first, on the raw
+    values that it learned from, and adds its verdict as ``ml_anomaly_score``.
+    """
+    verdict = () if model is None else ("ml_anomaly_score",)
+    judged = valid if model is None else model.score(valid)
+    joined = join_locations(null_out_of_range(judged), location_dimension(dim))
+    return enrich(joined).select(*ENRICHED_COLUMNS, *verdict)
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,80 @@
+"""Event lake, facts and daily KPIs, kept right day by day however late readings arrive.
+
+Every micro-batch first lands its enriched readings in a table partitioned by event date. The
+days it touched are then worked out again from all of their readings with the batch operators,
+and replace what stood there. Nothing waits for a watermark, so no reading is too late, and a
+repeated batch lands in the same place and gives the same rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verdant.operators.scoring import assign_windows, score_events
+from verdant.plans.jobs import FACT_COLUMNS, SCORED_COLUMNS, graded_daily_kpis
+from verdant.sinks.files import replace_days
+from verdant.sinks.warehouse import FACT_KEY, KPI_KEY, JdbcWarehouse
+
+
+def land_readings(batch: DataFrame, batch_id: int, path: str) -> list[dt.date]:
+    """Add a batch to the readings table at ``path``; returns the event dates it touched."""
+    replace_days(batch.withColumn("batch_id", F.lit(batch_id)), path, within=("batch_id",))
+    landed = batch.sparkSession.read.parquet(path).where(F.col("batch_id") == batch_id)
+    return sorted(r.event_date for r in landed.select("event_date").distinct().collect())
+
+
+def in_changed_windows(scored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The scored events whose site window also holds a reading of ``fresh``; only they can differ."""
+    start = F.when(F.col("location").isNotNull(), F.col("window_start"))
+    changed = assign_windows(fresh).select(F.col("location").alias("_site"), start.alias("_start")).distinct()
+    same = F.col("location").eqNullSafe(F.col("_site")) & F.col("window_start").eqNullSafe(F.col("_start"))
+    return scored.join(changed, same, "left_semi")
+
+
+def rebuild_days(
+    readings: DataFrame,
+    days: list[dt.date],
+    root: str,
+    warehouse: JdbcWarehouse | None = None,
+    fact_table: str = "fact_sensor_events",
+    kpi_table: str = "daily_farm_kpis",
+    lake_format: str = "parquet",
+    batch_id: int | None = None,
+) -> None:
+    """Replace the given days of the event lake, the fact table and the KPI table.
+
+    ``readings`` is the table that :func:`land_readings` keeps. The lake is ``<root>/lake``.
+    Facts and KPIs go to the warehouse; without one, to files below ``root``. With a
+    ``batch_id``, the warehouse only receives the facts that this batch can have changed.
+    """
+    own = readings.where(F.col("event_date").isin(days))
+    replace_days(score_events(own).select(*SCORED_COLUMNS), f"{root}/lake", lake_format)
+    scored = readings.sparkSession.read.format(lake_format).load(f"{root}/lake").where(F.col("event_date").isin(days))
+    kpis = graded_daily_kpis(own)
+    if warehouse is None:
+        replace_days(scored.select(*FACT_COLUMNS), f"{root}/{fact_table}")
+        replace_days(kpis, f"{root}/{kpi_table}", ts="window_start")
+        return
+    if batch_id is not None:
+        scored = in_changed_windows(scored, own.where(F.col("batch_id") == batch_id))
+    warehouse.upsert(scored.select(*FACT_COLUMNS), fact_table, FACT_KEY, batch_id)
+    warehouse.upsert(kpis, kpi_table, KPI_KEY, batch_id)
+
+
+def keep_days(enriched: DataFrame, root: str, checkpoint: str, **targets):
+    """A stream writer that lands enriched readings and rebuilds the days they belong to.
+
+    ``targets`` are the options of :func:`rebuild_days`. Each batch rewrites its days' lake
+    files, so give it a trigger of minutes, not seconds.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/readings"
+        days = land_readings(batch, batch_id, path)
+        if days:
+            rebuild_days(batch.sparkSession.read.parquet(path), days, root, batch_id=batch_id, **targets)
+
+    return enriched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
