@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.operators.sizing import bounded_broadcast
 from verdant.session import reuse
 
 
@@ -15,17 +14,18 @@ def iqr_outliers(readings: DataFrame, value: str = "soil_temperature_c", k: floa
     ``percentile`` is exact with linear interpolation at ``p * (n - 1)``; its
     buffer is a value -> frequency map, merged map-side, so a hot site costs
     memory in its number of distinct values, not its rows. The per-(site, day)
-    quartiles are joined back, broadcast when their size is proven small.
+    quartiles are joined back; adaptive execution broadcasts them if their bytes allow it.
     """
     base = reuse(
         readings.filter(F.col("location").isNotNull() & F.col(value).isNotNull()).select(
             "msg_offset", "location", F.to_date("event_ts").alias("day"), value
         )
     )
-    quartiles = base.groupBy("location", "day").agg(
-        F.percentile(value, F.lit(0.25)).alias("q1"), F.percentile(value, F.lit(0.75)).alias("q3")
+    both = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
+    quartiles = base.groupBy("location", "day").agg(both.alias("_q")).select(
+        "location", "day", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
     )
-    joined = base.join(bounded_broadcast(quartiles), ["location", "day"])
+    joined = base.join(quartiles, ["location", "day"])
     iqr = F.col("q3") - F.col("q1")
     out = joined.filter((F.col(value) < F.col("q1") - k * iqr) | (F.col(value) > F.col("q3") + k * iqr))
     return out.select("msg_offset", "location", "day", value, "q1", "q3")

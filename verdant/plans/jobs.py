@@ -8,9 +8,12 @@ caller decides whether to collect, write or stream it).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.ml.humidity_forecast import forecast_humidity
 from verdant.operators import kpis as kpi_ops
 from verdant.operators.baseline import with_seasonal_baseline
 from verdant.operators.distribution import active_sites_hourly, approx_daily_quantiles, iqr_outliers
@@ -532,3 +535,11 @@ def reporting_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dry_minutes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dry_minutes_daily(dry_sessions(R.enriched(spark, tables_dir)))
+
+
+# ---- forecasts --------------------------------------------------------------------------
+
+
+def soil_humidity_forecast(spark: SparkSession, tables_dir: str, train_before: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """Each site's soil humidity ten minutes ahead, by a model of the readings before ``train_before``."""
+    return forecast_humidity(R.readings(spark, tables_dir), train_before)

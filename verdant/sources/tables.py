@@ -26,7 +26,3 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         return df  # no RDD view of the plan (e.g. a remote session): leave the scan as it is
     return df if splits >= cores else df.repartition(cores)
-
-
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    return table(spark, tables_dir, name).schema

@@ -150,8 +150,3 @@ def decode_readings(messages: DataFrame, value: str = "value", keep: tuple[str,
 def valid_readings(decoded: DataFrame) -> DataFrame:
     """Readings that decoded and carry an event time."""
     return decoded.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-
-
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Messages that cannot become a valid reading."""
-    return decoded.filter(F.col("reject_reason").isNotNull())
