@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.contamination import contamination
@@ -13,6 +13,7 @@ from verdant.llm.near_copies import join_similar
 from verdant.llm.packing import pack
 from verdant.llm.page_text import extract_main_text
 from verdant.llm.repeated_passages import remove_repeated_passages
+from verdant.llm.sampling import first_of_each
 from verdant.llm.surrogates import replace_personal_data
 from verdant.llm.toxicity import EXAMPLES_PER_LABEL, fit_examples
 from verdant.sources.tables import table
@@ -69,8 +70,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where((_fold(5) != 0) & F.col("toxic").isNotNull())
     totals = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     # The sample is drawn before the join, so that only its texts are moved; its size is fixed.
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    sample = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES_PER_LABEL).drop("place")
+    sample = first_of_each(labels.withColumn("place", F.xxhash64("doc_id")), "toxic", "place", EXAMPLES_PER_LABEL).drop("place")
     index = fit_examples(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), F.col("toxic"), totals)
     return index.predict(docs).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 

@@ -9,6 +9,22 @@ from verdant.operators.sizing import bounded_broadcast
 from verdant.session import stored
 
 
+# Parts in which the rows of a label are ranked first.
+PARTS = 16
+
+
+def first_of_each(rows: DataFrame, label: str, place: str, n: int) -> DataFrame:
+    """The ``n`` rows of every label with the smallest ``place``, a hash.
+
+    They are picked within parts of a label before the parts meet, so that no task ranks all
+    rows of a frequent label.
+    """
+    for keys in ((label, F.pmod(F.col(place), F.lit(PARTS))), (label,)):
+        order = Window.partitionBy(*keys).orderBy(place)
+        rows = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n).drop("_rank")
+    return rows
+
+
 def per_label_sample(labelled: DataFrame, label: Column, rows: int) -> DataFrame:
     """At most ``rows`` distinct texts of every label, as (text, label).
 
@@ -16,8 +32,7 @@ def per_label_sample(labelled: DataFrame, label: Column, rows: int) -> DataFrame
     are shuffled to find where to stop; texts are filtered where they are.
     """
     known = labelled.select("text", label.alias("label")).where("label is not null and text is not null").withColumn("place", F.xxhash64("text"))
-    order = Window.partitionBy("label").orderBy("place")
-    places = known.select("label", "place").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
+    places = first_of_each(known.select("label", "place").distinct(), "label", "place", rows)
     last = stored(places.groupBy("label").agg(F.max("place").alias("last")), "sample-ends")
     # One row per label: sent to the texts, which would otherwise all be dealt out by label.
     return known.join(bounded_broadcast(last), "label").where("place <= last").select("text", "label").distinct()
