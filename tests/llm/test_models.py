@@ -91,6 +91,19 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.fullmatch(r"Mrs\. [A-Z][a-z]+na met Mr\. [A-Z][a-z]+n [A-Z][a-z]+\.", found[3].text)
 
 
+def test_secrets_are_replaced_to_their_end(spark):
+    # The credentials below are made up for this test.
+    secrets = ["04dbebab91ab85687d33eeaaf9ac699e1188f962", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "eyJhb." * 900 + "end", "two words, 123-45-6789 and more", "my123-45-6789tail", "x7"]
+    forms = ['a token = "{}" b', '!! TOKEN = "{}"!!', "Api_Key: {} b", "{{'password': '{}'}}", "secret={}&b=1", 'Passwd:"{}"']
+    texts = [form.format(secret) for form, secret in zip(forms, secrets, strict=True)]
+    found = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    for k, (form, secret) in enumerate(zip(forms, secrets, strict=True)):
+        before, after = form.format("\n").split("\n")
+        made = found[k].text[len(before) : len(found[k].text) - len(after)]
+        assert found[k].n_replaced == 1 and found[k].text == before + made + after
+        assert made != secret and not any(part in made for part in re.findall(r"\w{4,}", secret))
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     # Card numbers of this form have few possible replacements, so that some must clash.
     entities = spark.createDataFrame([("person", f"{k:03d}") for k in range(0, 400, 3)], "kind string, canonical string")

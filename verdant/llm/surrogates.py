@@ -28,7 +28,11 @@ NUMBERS = r"(?=[0-9+(])(?:" + "|".join((
     r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
 )) + ")"
 # Entities told by what stands before them: values of secret settings, and names after a title.
-SECRET = r"((?=[pst]|api)(?:password|passwd|secret|token|api_?key)[=:])([^\s\x01\"'<>&,;]{4,200})"
+# A value in quotes ends with them, whatever it holds; any other at white space or a separator.
+SECRET = (
+    r"""((?=[pstaPSTA])(?i:password|passwd|secret|token|api_?key)\\?["']?\s*+[=:]++>?\s*+\\?["']?)"""
+    r"""((?<=[^\\]")[^"\\]*+(?:\\.[^"\\]*+)*+(?=")|(?<=[^\\]')[^'\\]*+(?:\\.[^'\\]*+)*+(?=')|(?:[^\s"'<>&,;\\]|\\(?!["']))++)"""
+)
 NAME = rf"((?<![\p{{L}}\p{{N}}])(?:{TITLES['f']}|{TITLES['m']})\.? )(\p{{Lu}}\p{{L}}{{1,30}})"
 _NUMBERS = ("phone", "card", "person")
 # Syllables of invented names, by script.
@@ -38,6 +42,7 @@ SYLLABLES = {
     r"\p{L}": "ba ce di fo gu ha je ki lo mu na pe ri so tu ve",
 }
 _MARK = "\x01"
+_NEVER = "(?!)"  # matches nowhere
 # Control characters that mark entities are written otherwise meanwhile, should a text hold them.
 ESCAPES = (("\x02", "\x02b"), ("\x01", "\x02a"), ("\x03", "\x02c"))
 
@@ -51,12 +56,10 @@ def _parts(text: Column) -> Column:
     """The text cut at its entities: every second part is one."""
     plain = reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), ESCAPES, text)
     # Most texts lack the characters that an entity needs, and skip the search for it.
-    found = (
-        F.when(plain.contains("@"), F.regexp_replace(plain, f"({MAIL}|{ACCESS_KEY}|{NUMBERS})", f"{_MARK}$1{_MARK}"))
-        .when(plain.rlike("[0-9]|A[KS]IA"), F.regexp_replace(plain, f"({ACCESS_KEY}|{NUMBERS})", f"{_MARK}$1{_MARK}"))
-        .otherwise(plain)
-    )
-    found = F.when(plain.rlike("[=:]"), F.regexp_replace(found, SECRET, f"$1{_MARK}$2{_MARK}")).otherwise(found)
+    shapes = F.concat_ws("|", F.when(plain.contains("@"), MAIL), F.when(plain.rlike("[0-9]|A[KS]IA"), f"{ACCESS_KEY}|{NUMBERS}"), F.lit(_NEVER))
+    secret = F.when(plain.rlike("[=:]"), SECRET).otherwise(f"{_NEVER}()()")
+    # All in one search, so that a secret is one entity even if a part of it looks like another.
+    found = F.regexp_replace(plain, F.concat(secret, F.lit("|("), shapes, F.lit(")")), F.lit(f"$1{_MARK}$2$3{_MARK}"))
     # A family name may follow the first one.
     found = F.regexp_replace(F.regexp_replace(found, NAME, "$1\x03$2\x03"), r"(\x03 )(\p{Lu}\p{L}{1,30})", "$1\x03$2\x03")
     return F.split(F.replace(found, F.lit("\x03"), F.lit(_MARK)), _MARK)
@@ -68,7 +71,7 @@ def _joined(parts: Column) -> Column:
 
 def _kind(entity: Column) -> Column:
     """Tell the kind by the shape alone; secrets after a keyword may look like anything."""
-    shapes = {"mail": r"^[^@\s]+@[^@\s]+\.[^@\s]+$", "address": r"^\d{1,3}(\.\d{1,3}){3}$", "person": r"^\d{3}-\d{2}-\d{4}$", "phone": r"^(\+|\(?\d{3}\)?[ .-])[\d ().-]+$", "card": r"^[\d -]{13,}$", "name": r"^\p{Lu}\p{L}+$"}
+    shapes = {"mail": r"^[^@\s]+@[^@\s]+\.[^@\s]+$", "address": r"^\d{1,3}(\.\d{1,3}){3}$", "person": r"^\d{3}-\d{2}-\d{4}$", "phone": r"^(?=(\D*\d){6})(\+|\(?\d{3}\)?[ .-])[\d ().-]+$", "card": r"^(?=(\D*\d){12})[\d -]+$", "name": r"^\p{Lu}\p{L}+$"}
     return F.coalesce(*(F.when(entity.rlike(shape), F.lit(kind)) for kind, shape in shapes.items()), F.lit("secret"))
 
 
