@@ -107,10 +107,20 @@ def test_secrets_are_replaced_to_their_end(spark):
 def test_clashing_surrogates_are_drawn_again(spark):
     # Card numbers of this form have few possible replacements, so that some must clash.
     entities = spark.createDataFrame([("person", f"{k:03d}") for k in range(0, 400, 3)], "kind string, canonical string")
-    again = find_clashes(entities, "key", max_attempts=60)
+    again = find_clashes(entities, "key")
     assert again.count() > 0 and again.select("canonical").distinct().count() == again.count()
 
 
+def test_replacements_never_run_out(spark):
+    # More names than the shortest invented ones can serve, and made-up secrets of signs and other letters.
+    names = spark.range(70_000).select(F.lit("name").alias("kind"), F.concat(F.lit("nx"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("canonical"))
+    secrets = spark.createDataFrame([("secret", x) for x in ("****", "пароль", "密码", "a", "-", "🙂")], "kind string, canonical string")
+    assert find_clashes(names.unionAll(secrets), "key").where("kind = 'name'").count() > 0
+    texts = ["password=****", "password=пароль", "password=密码密码", "password=-----"]
+    found = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()
+    assert all(r.text.startswith("password=") and len(r.text) >= len(texts[r.doc_id]) and r.text != texts[r.doc_id] for r in found)
+
+
 def test_licence_templates(spark):
     texts = ["Released under the terms of the MIT License.", "Released under an MIT License", "Licensed under the Apache\nLicense, Version 2.0!", "GNU General Public License", None, "", "MIT. License MIT license"]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,20 @@ _NUMBERS = ("phone", "card", "person")
 SYLLABLES = {
     r"\p{IsCyrillic}": "ба ве ги до жу за ки ло ма не ри со ту фа хо ше",
     r"\p{IsGreek}": "βα γε δι ζο κα λε μι νο πα ρε σι το φα χε ψι ξο",
-    r"\p{L}": "ba ce di fo gu ha je ki lo mu na pe ri so tu ve",
+    r"\p{L}": "ba ce di fo gu ha je ki lo mu no pe ri so tu ve",
+}
+# What stands for a character of a secret, by what it is. Signs that may end a secret are not among them.
+CHARACTERS = {
+    "[0-9]": "0123456789",
+    "[a-z]": "abcdefghijklmnopqrstuvwxyz",
+    "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    r"(?=\p{Lu})\p{IsCyrillic}": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
+    r"(?=\p{L})\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"(?=\p{Lu})\p{IsGreek}": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    r"(?=\p{L})\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+    r"\p{N}": "0123456789",
+    r"(?s).": "!#$%*+?@^_~-./|",
 }
 _MARK = "\x01"
 _NEVER = "(?!)"  # matches nowhere
@@ -89,36 +103,44 @@ def _canonical(entity: Column, kind: Column, before: Column) -> Column:
 def _replacement(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
     """The canonical form of the made-up entity."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, canonical, attempt.cast("string")), 512)
-    return _with(digest, lambda d: _drawn(kind, canonical, d))
+    return _with(digest, lambda d: _drawn(kind, canonical, attempt, d))
+
 
+def _drawn(kind: Column, canonical: Column, attempt: Column, digest: Column) -> Column:
+    """Made up from the digest. Later attempts draw more characters, so that there is always room for one more."""
 
-def _drawn(kind: Column, canonical: Column, digest: Column) -> Column:
     def draw(place: Column | int, below: int) -> Column:
         at = (F.lit(place) if isinstance(place, int) else place) % 63
         return (F.conv(F.substring(digest, at * 2 + 1, F.lit(4)), 16, 10).cast("int") % below).cast("int")
 
-    def letter(place: Column, letters: str) -> Column:
-        return F.substring(F.lit(letters), draw(place, 26) + 1, F.lit(1))
+    def character(place: Column, of: str) -> Column:
+        return F.substring(F.lit(of), draw(place, len(of)) + 1, F.lit(1))
+
+    def word_of(syllables: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda k: F.element_at(syllables, draw(5 * k, 16) + 1)), "")
 
-    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     # Country codes, issuers, prefixes of keys and top-level domains belong to the format.
     kept = F.when(kind == "card", 1).when((kind == "secret") & canonical.rlike("^A[KS]IA"), 4).when((kind == "phone") & (F.length(canonical) > 10), F.length(canonical) - 10).otherwise(0)
     end = F.when(kind == "mail", F.length(F.regexp_extract(canonical, r"\.[^.]*$", 0))).otherwise(0)
+    # Signs between letters and digits are the form of a secret; one without any has only signs to replace.
+    sign = (kind != "secret") | canonical.rlike(r"[\p{L}\p{N}]")
     scrambled = F.array_join(
         F.transform(
             F.split(canonical, ""),
-            lambda c, i: F.when((i < kept) | (i >= F.length(canonical) - end), c)
-            .when(c.between("0", "9"), draw(i, 10).cast("string"))
-            .when(c.between("a", "z"), letter(i, lower))
-            .when(c.between("A", "Z"), letter(i, upper))
-            .otherwise(c),
+            lambda c, i: F.when((i < kept) | (i >= F.length(canonical) - end) | sign & c.rlike(r"^[-._:/@+%=\s]$"), c).otherwise(
+                F.coalesce(*(F.when(c.rlike(f"^{kinds}$"), character(i, of)) for kinds, of in CHARACTERS.items()))
+            ),
         ),
         "",
     )
+    # The length belongs to the format of numbers, which grow only when few are left.
+    more = F.when(kind.isin(*_NUMBERS), F.floor(attempt / 4)).otherwise(attempt).cast("int")
+    added = F.array_join(F.transform(F.slice(F.sequence(F.lit(0), more), F.lit(2), more), lambda i: F.when(kind.isin(*_NUMBERS), character(62 - i, "0123456789")).otherwise(character(62 - i, CHARACTERS["[a-z]"]))), "")
+    scrambled = F.when(kind == "mail", F.concat(added, scrambled)).otherwise(F.concat(scrambled, added))
     address = F.concat_ws(".", *((draw(4 * k, 254) + 1).cast("string") for k in range(4)))
     gender, word = F.substring(canonical, 1, 1), F.substring(canonical, F.lit(2), F.length(canonical))
     names = [(script, F.array(*map(F.lit, syllables.split()))) for script, syllables in SYLLABLES.items()]
-    name = F.coalesce(*(F.when(word.rlike(f"^{script}"), F.concat(*(F.element_at(s, draw(5 * k, 16) + 1) for k in range(4)))) for script, s in names), F.lit("name"))
+    name = F.coalesce(*(F.when(word.rlike(f"^{script}"), word_of(s)) for script, s in names), F.lit("name"))
     ending = {"f": ("на", "να", "na"), "m": ("н", "ν", "n")}
     ends = [F.coalesce(*(F.when(word.rlike(f"^{script}"), F.lit(e)) for (script, _), e in zip(names, ending[g], strict=True)), F.lit("")) for g in ("f", "m")]
     name = F.concat(gender, name, F.when(gender == "f", ends[0]).when(gender == "m", ends[1]).otherwise(""))
@@ -133,7 +155,7 @@ def _rendered(entity: Column, kind: Column, replacement: Column) -> Column:
         lambda at, c: F.when(c.between("0", "9"), F.struct(F.concat(at.text, F.substring(replacement, at.next, F.lit(1))).alias("text"), (at.next + 1).alias("next"))).otherwise(
             F.struct(F.concat(at.text, c).alias("text"), at.next.alias("next"))
         ),
-        lambda at: at.text,
+        lambda at: F.concat(at.text, F.substring(replacement, at.next, F.length(replacement))),
     )
     return F.when(kind.isin(*_NUMBERS), filled).when(kind == "name", F.initcap(F.substring(replacement, F.lit(2), F.length(replacement)))).otherwise(replacement)
 
@@ -149,12 +171,12 @@ def _described(parts: Column) -> Column:
     return F.transform(parts, describe)
 
 
-def find_clashes(entities: DataFrame, key: str, max_attempts: int = 20) -> DataFrame:
+def find_clashes(entities: DataFrame, key: str) -> DataFrame:
     """For distinct entities (kind, canonical): those that need another replacement than their first, with its number."""
     entities = stored(entities.distinct(), "entities")
     spark = entities.sparkSession
     settled = entities.withColumn("attempt", F.lit(0))
-    for attempt in range(1, max_attempts + 1):
+    for attempt in count(1):
         made = settled.withColumn("made", _replacement(F.col("kind"), F.col("canonical"), F.col("attempt"), key))
         # Of those that share a replacement the smallest keeps it, unless it is a real entity.
         shared = made.groupBy("kind", "made").agg(F.min("canonical").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -168,8 +190,6 @@ def find_clashes(entities: DataFrame, key: str, max_attempts: int = 20) -> DataF
             settled.join(moving.withColumn("moves", F.lit(1)), ["kind", "canonical"], "left").select("kind", "canonical", F.when(F.col("moves") == 1, attempt).otherwise(F.col("attempt")).alias("attempt")),
             "settled-entities",
         )
-    else:
-        raise RuntimeError(f"replacements still clash after {max_attempts} attempts")
     return settled.where("attempt > 0") if attempt > 1 else spark.createDataFrame([], "kind string, canonical string, attempt int")
 
 
