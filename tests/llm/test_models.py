@@ -104,6 +104,18 @@ def test_secrets_are_replaced_to_their_end(spark):
         assert made != secret and not any(part in made for part in re.findall(r"\w{4,}", secret))
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # The people below are made up for this test.
+    texts = ["Mr. Smith came. Smith said: SMITH, not Smithson.", "Then Mr. John Smith left, and John slept.", "Mrs. Smith and Mr. Smith: the Smith home", 'Mr. Smith has password="Mr. Smith 1"']
+    found = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    smith = re.match(r"Mr\. (\w+n) came", found[0])[1]
+    assert found[0] == f"Mr. {smith} came. {smith} said: {smith.upper()}, not Smithson."
+    john = re.match(r"Then Mr\. (\w+n) ", found[1])[1]
+    assert found[1] == f"Then Mr. {john} {smith} left, and {john} slept." and john not in ("John", smith)
+    assert found[2] == f"Mrs. {smith}a and Mr. {smith}: the {smith[:-1]} home"
+    assert found[3].startswith(f'Mr. {smith} has password="') and found[3].count("Smith") == 0
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     # Card numbers of this form have few possible replacements, so that some must clash.
     entities = spark.createDataFrame([("person", f"{k:03d}") for k in range(0, 400, 3)], "kind string, canonical string")

@@ -2,7 +2,8 @@
 
 The replacement follows from a secret key and the entity itself, so an entity gets the same one
 in every document and however it is punctuated. Phone and card numbers keep their layout, mail
-addresses their shape, and names their script and, after a title, the gender it tells. Two
+addresses their shape, and names their script and the gender that a title tells. A name that
+stands after a title is replaced wherever else its document mentions it. Two
 entities never share a replacement, and none is itself an entity of the data: a table of all
 distinct entities is checked, and whoever clashes gets the next replacement of its series.
 """
@@ -34,7 +35,10 @@ SECRET = (
     r"""((?=[pstaPSTA])(?i:password|passwd|secret|token|api_?key)\\?["']?\s*+[=:]++>?\s*+\\?["']?)"""
     r"""((?<=[^\\]")[^"\\]*+(?:\\.[^"\\]*+)*+(?=")|(?<=[^\\]')[^'\\]*+(?:\\.[^'\\]*+)*+(?=')|(?:[^\s"'<>&,;\\]|\\(?!["']))++)"""
 )
-NAME = rf"((?<![\p{{L}}\p{{N}}])(?:{TITLES['f']}|{TITLES['m']})\.? )(\p{{Lu}}\p{{L}}{{1,30}})"
+TITLE = {gender: rf"(?<![\p{{L}}\p{{N}}])(?:{titles})\.? " for gender, titles in TITLES.items()}
+ANY_TITLE = f"(?:{TITLE['f']}|{TITLE['m']})"
+# A family name may follow the first one.
+NAMES = r"(\p{Lu}\p{L}+)(?: (\p{Lu}\p{L}+))?"
 _NUMBERS = ("phone", "card", "person")
 # Syllables of invented names, by script.
 SYLLABLES = {
@@ -42,6 +46,8 @@ SYLLABLES = {
     r"\p{IsGreek}": "βα γε δι ζο κα λε μι νο πα ρε σι το φα χε ψι ξο",
     r"\p{L}": "ba ce di fo gu ha je ki lo mu no pe ri so tu ve",
 }
+# How invented names end, by gender and script. No syllable is like them, so they tell names apart.
+ENDINGS = {"f": ("на", "να", "na"), "m": ("н", "ν", "n")}
 # What stands for a character of a secret, by what it is. Signs that may end a secret are not among them.
 CHARACTERS = {
     "[0-9]": "0123456789",
@@ -58,7 +64,7 @@ CHARACTERS = {
 _MARK = "\x01"
 _NEVER = "(?!)"  # matches nowhere
 # Control characters that mark entities are written otherwise meanwhile, should a text hold them.
-ESCAPES = (("\x02", "\x02b"), ("\x01", "\x02a"), ("\x03", "\x02c"))
+ESCAPES = (("\x02", "\x02b"), ("\x01", "\x02a"))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -66,17 +72,23 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _names(text: Column, title: str) -> Column:
+    """All names that follow such a title."""
+    first, family = (F.regexp_extract_all(text, F.lit(title + NAMES), F.lit(k)) for k in (1, 2))
+    return F.array_except(F.array_union(first, family), F.array(F.lit("")))
+
+
 def _parts(text: Column) -> Column:
     """The text cut at its entities: every second part is one."""
     plain = reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), ESCAPES, text)
     # Most texts lack the characters that an entity needs, and skip the search for it.
-    shapes = F.concat_ws("|", F.when(plain.contains("@"), MAIL), F.when(plain.rlike("[0-9]|A[KS]IA"), f"{ACCESS_KEY}|{NUMBERS}"), F.lit(_NEVER))
+    names = _with(_names(plain, ANY_TITLE), lambda n: F.array_join(F.array_union(n, F.transform(n, F.upper)), "|"))
+    mentions = F.when(plain.rlike(ANY_TITLE + NAMES), F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), names, F.lit(r")(?![\p{L}\p{N}])")))
+    shapes = F.concat_ws("|", F.when(plain.contains("@"), MAIL), F.when(plain.rlike("[0-9]|A[KS]IA"), f"{ACCESS_KEY}|{NUMBERS}"), mentions, F.lit(_NEVER))
     secret = F.when(plain.rlike("[=:]"), SECRET).otherwise(f"{_NEVER}()()")
     # All in one search, so that a secret is one entity even if a part of it looks like another.
     found = F.regexp_replace(plain, F.concat(secret, F.lit("|("), shapes, F.lit(")")), F.lit(f"$1{_MARK}$2$3{_MARK}"))
-    # A family name may follow the first one.
-    found = F.regexp_replace(F.regexp_replace(found, NAME, "$1\x03$2\x03"), r"(\x03 )(\p{Lu}\p{L}{1,30})", "$1\x03$2\x03")
-    return F.split(F.replace(found, F.lit("\x03"), F.lit(_MARK)), _MARK)
+    return F.split(found, _MARK)
 
 
 def _joined(parts: Column) -> Column:
@@ -89,15 +101,9 @@ def _kind(entity: Column) -> Column:
     return F.coalesce(*(F.when(entity.rlike(shape), F.lit(kind)) for kind, shape in shapes.items()), F.lit("secret"))
 
 
-def _canonical(entity: Column, kind: Column, before: Column) -> Column:
-    """What makes two mentions the same entity. Names carry the gender of a title right before them."""
-    gender = F.when(before.rlike(rf"({TITLES['f']})\.? $"), "f").when(before.rlike(rf"({TITLES['m']})\.? $"), "m").otherwise("n")
-    return (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace(entity, r"\D", ""))
-        .when(kind == "mail", F.lower(entity))
-        .when(kind == "name", F.concat(gender, F.lower(entity)))
-        .otherwise(entity)
-    )
+def _canonical(entity: Column, kind: Column) -> Column:
+    """What makes two mentions the same entity."""
+    return F.when(kind.isin(*_NUMBERS), F.regexp_replace(entity, r"\D", "")).when(kind.isin("mail", "name"), F.lower(entity)).otherwise(entity)
 
 
 def _replacement(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
@@ -138,16 +144,12 @@ def _drawn(kind: Column, canonical: Column, attempt: Column, digest: Column) ->
     added = F.array_join(F.transform(F.slice(F.sequence(F.lit(0), more), F.lit(2), more), lambda i: F.when(kind.isin(*_NUMBERS), character(62 - i, "0123456789")).otherwise(character(62 - i, CHARACTERS["[a-z]"]))), "")
     scrambled = F.when(kind == "mail", F.concat(added, scrambled)).otherwise(F.concat(scrambled, added))
     address = F.concat_ws(".", *((draw(4 * k, 254) + 1).cast("string") for k in range(4)))
-    gender, word = F.substring(canonical, 1, 1), F.substring(canonical, F.lit(2), F.length(canonical))
     names = [(script, F.array(*map(F.lit, syllables.split()))) for script, syllables in SYLLABLES.items()]
-    name = F.coalesce(*(F.when(word.rlike(f"^{script}"), word_of(s)) for script, s in names), F.lit("name"))
-    ending = {"f": ("на", "να", "na"), "m": ("н", "ν", "n")}
-    ends = [F.coalesce(*(F.when(word.rlike(f"^{script}"), F.lit(e)) for (script, _), e in zip(names, ending[g], strict=True)), F.lit("")) for g in ("f", "m")]
-    name = F.concat(gender, name, F.when(gender == "f", ends[0]).when(gender == "m", ends[1]).otherwise(""))
+    name = F.coalesce(*(F.when(canonical.rlike(f"^{script}"), word_of(s)) for script, s in names), F.lit("name"))
     return F.when(kind == "address", address).when(kind == "name", name).otherwise(scrambled)
 
 
-def _rendered(entity: Column, kind: Column, replacement: Column) -> Column:
+def _rendered(entity: Column, kind: Column, gender: Column, replacement: Column) -> Column:
     """Put a replacement into the layout of the entity it stands for."""
     filled = F.aggregate(
         F.split(entity, ""),
@@ -157,30 +159,48 @@ def _rendered(entity: Column, kind: Column, replacement: Column) -> Column:
         ),
         lambda at: F.concat(at.text, F.substring(replacement, at.next, F.length(replacement))),
     )
-    return F.when(kind.isin(*_NUMBERS), filled).when(kind == "name", F.initcap(F.substring(replacement, F.lit(2), F.length(replacement)))).otherwise(replacement)
+    endings = [F.when((gender == g) & replacement.rlike(f"^{script}"), e) for g, ends in ENDINGS.items() for script, e in zip(SYLLABLES, ends, strict=True)]
+    name = F.concat(replacement, F.coalesce(*endings, F.lit("")))
+    name = F.when(entity == F.upper(entity), F.upper(name)).otherwise(F.initcap(name))
+    return F.when(kind.isin(*_NUMBERS), filled).when(kind == "name", name).otherwise(replacement)
 
 
 def _described(parts: Column) -> Column:
     """Kind and canonical form of each part that is an entity, else NULL."""
 
     def describe(part: Column, i: Column) -> Column:
-        before = F.try_element_at(parts, F.greatest(i, F.lit(1)))
-        entity = _with(_kind(part), lambda kind: F.struct(kind.alias("kind"), _canonical(part, kind, before).alias("canonical")))
+        entity = _with(_kind(part), lambda kind: F.struct(kind.alias("kind"), _canonical(part, kind).alias("canonical")))
         return F.when(i % 2 == 1, entity)
 
     return F.transform(parts, describe)
 
 
+def _genders(parts: Column, text: Column) -> Column:
+    """The gender of each part that is a name: that of its title, else the one that all titles of this name in the text tell."""
+
+    def gender(part: Column, i: Column, titled: Column) -> Column:
+        before = F.array_join(F.slice(parts, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), "")
+        own = [F.when(before.rlike(rf"{title}(?:\p{{Lu}}\p{{L}}+ )?$"), g) for g, title in TITLE.items()]
+        f, m = (F.array_contains(titled[k], F.lower(part)) for k in (0, 1))
+        return F.when((i % 2 == 1) & part.rlike(r"^\p{Lu}\p{L}+$"), F.coalesce(*own, F.when(f & ~m, "f").when(m & ~f, "m"), F.lit("n")))
+
+    titled = F.when(text.rlike(ANY_TITLE + NAMES), F.array(*(F.transform(_names(text, title), F.lower) for title in TITLE.values())))
+    return _with(titled, lambda titled: F.transform(parts, lambda part, i: gender(part, i, titled)))
+
+
 def find_clashes(entities: DataFrame, key: str) -> DataFrame:
     """For distinct entities (kind, canonical): those that need another replacement than their first, with its number."""
     entities = stored(entities.distinct(), "entities")
     spark = entities.sparkSession
+    # An invented name may get an ending, and must not be a real one then either.
+    real_forms = [F.regexp_replace("canonical", f"(?:{'|'.join(ends)})$", "") for ends in ENDINGS.values()]
+    taken = entities.select("kind", F.explode(F.when(F.col("kind") == "name", F.array("canonical", *real_forms)).otherwise(F.array("canonical"))).alias("made"))
     settled = entities.withColumn("attempt", F.lit(0))
     for attempt in count(1):
         made = settled.withColumn("made", _replacement(F.col("kind"), F.col("canonical"), F.col("attempt"), key))
         # Of those that share a replacement the smallest keeps it, unless it is a real entity.
         shared = made.groupBy("kind", "made").agg(F.min("canonical").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
-        real = made.join(entities.select("kind", F.col("canonical").alias("made")), ["kind", "made"], "left_semi")
+        real = made.join(taken, ["kind", "made"], "left_semi")
         moving = stored(
             made.join(shared, ["kind", "made"]).where("canonical > owner").select("kind", "canonical").unionAll(real.select("kind", "canonical")).distinct(), "clashing-entities"
         )
@@ -203,7 +223,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("parts", _parts(F.col("text")))
     entities = docs.where(F.size("parts") > 1).select(F.explode(F.filter(_described(F.col("parts")), lambda e: e.isNotNull())).alias("e"))
     clashes = find_clashes(entities.select("e.kind", "e.canonical"), key)
-    docs = docs.withColumn("entities", _described(F.col("parts")))
+    docs = docs.withColumns({"entities": _described(F.col("parts")), "genders": _genders(F.col("parts"), F.col("text"))})
     name = F.concat_ws(":", "kind", "canonical")
     if clashes.isEmpty():
         docs = docs.withColumn("attempts", F.lit(None).cast("map<string, int>"))
@@ -216,8 +236,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def replaced(row: Column) -> Column:
         entity = row["entities"]
         attempt = F.coalesce(F.try_element_at("attempts", F.concat_ws(":", entity.kind, entity.canonical)), F.lit(0))
-        made = _with(_replacement(entity.kind, entity.canonical, attempt, key), lambda made: _rendered(row["parts"], entity.kind, made))
+        made = _with(_replacement(entity.kind, entity.canonical, attempt, key), lambda made: _rendered(row["parts"], entity.kind, row["genders"], made))
         return F.when(entity.isNull(), row["parts"]).otherwise(made)
 
-    text = F.when(F.size("parts") > 1, _joined(F.transform(F.arrays_zip("parts", "entities"), replaced))).otherwise(F.col("text"))
+    text = F.when(F.size("parts") > 1, _joined(F.transform(F.arrays_zip("parts", "entities", "genders"), replaced))).otherwise(F.col("text"))
     return docs.select("doc_id", text.alias("text"), F.greatest(F.lit(0), F.floor(F.size("parts") / 2)).cast("long").alias("n_replaced"))
