@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdant.llm.language import fit_language_model
 from verdant.llm.licenses import scan_licenses
 from verdant.llm.packing import best_lengths, pack
-from verdant.llm.page_text import extract_main_text
+from verdant.llm.page_text import ContentWeights, extract_main_text
 from verdant.llm.surrogates import find_clashes, replace_personal_data
 from verdant.llm.toxicity import fit_examples
 
@@ -50,6 +50,13 @@ def test_main_text_of_pages(spark):
     assert found[1].n_chars == len(text)
 
 
+def test_boilerplate_inside_an_article_costs_nothing():
+    weights = ContentWeights({"text": 1.0, "ad": -2.0, "aside": -2.0}, {"aside": 2.0, "a": 2.0})
+    advert = "<div class='ad'>" + "buy " * 40 + "</div><aside>" + "<a href=x>more</a>" * 30 + "</aside>"
+    html = f"<article><p>A short opening.</p>{advert}<p>{'word ' * 20}</p>{advert}<p>The end.</p></article>"
+    assert weights.extract(html) == "A short opening.\n" + " ".join(["word"] * 20) + "\nThe end."
+
+
 def test_packing_fills_batches_without_loss(spark):
     docs = spark.createDataFrame([(k, "a " * (k % 37)) for k in range(500)] + [(500, None), (501, "b " * 3000), (1, "a")], "doc_id long, text string")
     found = pack(docs, buckets=4, tokens_per_batch=200).collect()

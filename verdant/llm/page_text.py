@@ -51,6 +51,7 @@ class Piece:
     text: str | None
     words: int
     main: bool  # inside the part that the page marks as its main one
+    beside: bool  # belongs to boilerplate, tags of its own elements included
 
 
 def pieces(html: str) -> tuple[list[Piece], bool]:
@@ -63,7 +64,7 @@ def pieces(html: str) -> tuple[list[Piece], bool]:
     def add_text(end: int) -> None:
         if end > at and (text := html[at:end]) and not text.isspace():
             text = unescape(text)
-            found.append(Piece(around[-1][1] if around else "text", text, len(text.split()), main > 0))
+            found.append(Piece(around[-1][1] if around else "text", text, len(text.split()), main > 0, bool(around)))
 
     for tag in _TAG.finditer(html):
         add_text(tag.start())
@@ -71,6 +72,7 @@ def pieces(html: str) -> tuple[list[Piece], bool]:
         if not tag[3]:
             continue
         name, closing = tag[3].lower(), tag[2] == "/"
+        beside = bool(around)
         if around and around[-1][0] == "p" and name not in INLINE:
             around.pop()
         if around and name == around[-1][0]:
@@ -86,7 +88,7 @@ def pieces(html: str) -> tuple[list[Piece], bool]:
         if name in MAIN and not around:
             main = max(0, main - 1) if closing else main + 1
             marked = True
-        found.append(Piece("br" if name == "br" else name, None, 0, main > 0))
+        found.append(Piece("br" if name == "br" else name, None, 0, main > 0, beside or bool(around)))
     add_text(len(html))
     return found, marked
 
@@ -104,6 +106,8 @@ class ContentWeights:
         best = total = 0.0
         start = low = high = 0
         for k, piece in enumerate(parts):
+            if piece.main and piece.beside:
+                continue  # left out below, and no reason to leave out what stands around it
             if piece.text is None:
                 total -= self.tag.get(piece.kind, 0.5)
             elif marked and not piece.main:
