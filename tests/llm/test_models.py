@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from verdant.llm.language import fit_language_model
-from verdant.llm.licenses import scan_licenses
+from verdant.llm.licenses import TEMPLATES, scan_licenses
 from verdant.llm.packing import best_lengths, pack
 from verdant.llm.page_text import ContentWeights, extract_main_text
 from verdant.llm.surrogates import find_clashes, replace_personal_data
@@ -145,3 +145,16 @@ def test_licence_templates(spark):
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [found[k].labels for k in range(7)] == [["mit", "mit-notice"], ["mit"], ["apache", "apache-2.0"], ["gpl"], [], [], ["mit"]]
     assert (found[6].n_base, found[6].first_word, found[6].last_word, found[4].first_word) == (2, 0, 2, None)
+
+
+def test_licences_need_their_whole_wording(spark):
+    whole = {k: re.sub(r"<<beginOptional>>|<<endOptional>>", " ", TEMPLATES[k]).replace("<<var>>", "the authors") for k in ("mit-text", "isc", "bsd")}
+    other = [
+        whole["mit-text"].replace("of the software the software is provided", "of the software the software shall be used for good not evil the software is provided"),
+        whole["isc"].replace("provided that the above copyright notice and this permission notice appear in all copies", ""),
+        whole["bsd"].replace("must retain", "may retain"),
+        whole["mit-text"][:300],
+    ]
+    texts = [*whole.values(), *other]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[k] for k in range(7)] == [["mit-text"], ["isc"], ["bsd"], [], [], [], []]

@@ -26,15 +26,34 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 TEMPLATES = {
     "mit-notice": "released under the <<beginOptional>>terms of the<<endOptional>> mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"
-    " <<beginOptional>>the software<<endOptional>> to deal in the software without restriction",
+    " <<beginOptional>>the software<<endOptional>> to deal in the software without restriction including without limitation the rights to use copy modify merge"
+    " publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following"
+    " conditions the above copyright notice and this permission notice <<beginOptional>>including the next paragraph<<endOptional>> shall be included in all copies"
+    " or substantial portions of the software the software is provided as is without warranty of any kind express or implied including but not limited to the"
+    " warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <<var>> be liable for any claim damages or other"
+    " liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software",
     "apache-2.0": "licensed under the apache license version 2 0",
     "gpl-notice": "licensed under the <<beginOptional>>terms of the<<endOptional>> gnu <<beginOptional>>lesser<<endOptional>> general public license"
     " <<beginOptional>>as published by the free software foundation either<<endOptional>> version <<var>>",
     "gpl-text": "<<var>> is free software you can redistribute it and or modify it under the terms of the gnu general public license",
     "cc-by": "licensed under <<beginOptional>>a creative commons<<endOptional>> cc by <<beginOptional>>nc<<endOptional>> <<beginOptional>>sa<<endOptional>>"
     " <<beginOptional>>nd<<endOptional>> <<var>>",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc": "permission to use copy modify and <<beginOptional>>or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+    " <<beginOptional>>1<<endOptional>> redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+    " <<beginOptional>>2<<endOptional>> redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer"
+    " in the documentation and or other materials provided with the distribution"
+    " <<beginOptional>><<beginOptional>>3<<endOptional>> neither the name of <<var>> nor the names of its contributors may be used to endorse or promote products"
+    " derived from this software without specific prior written permission<<endOptional>>"
+    " this software is provided by <<var>> as is and any express or implied warranties including but not limited to the implied warranties of merchantability and"
+    " fitness for a particular purpose are disclaimed in no event shall <<var>> be liable for any direct indirect incidental special exemplary or consequential"
+    " damages including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on"
+    " any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software"
+    " even if advised of the possibility of such damage",
+    "isc": "permission to use copy modify and <<beginOptional>>or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies the software is provided as is and <<var>> disclaims all warranties"
+    " with regard to this software including all implied warranties of merchantability and fitness in no event shall <<var>> be liable for any special direct"
+    " indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other"
+    " tortious action arising out of or in connection with the use or performance of this software",
 }
 
 
