@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.contamination import contamination
+from verdant.llm.credentials import find_credentials
 from verdant.llm.exact_copies import find_copies
 from verdant.llm.language import fit_language_model
+from verdant.llm.lexical_search import search
 from verdant.llm.licenses import scan_licenses
 from verdant.llm.near_copies import join_similar
 from verdant.llm.packing import pack
@@ -94,3 +96,23 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licence notices."""
     found = scan_licenses(table(spark, tables_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each strong kind, a digest of those, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    strong = ("assign", "access", "hex")
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in strong]
+    found = find_credentials(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(of(*strong)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
