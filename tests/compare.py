@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("farm_messages", "site_registry", "archive_files", "kpi_store", "field_inspections")
+TABLES = ("farm_messages", "site_registry", "archive_files", "kpi_store", "field_inspections", "documents", "benchmark")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
