@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from compare import close_multisets, norm
 
@@ -29,6 +30,36 @@ def test_upsert_replay_adds_nothing(spark, small_dir):
     assert wh.read("kpis").select(*KPI_KEY).distinct().count() == kpis.count()
 
 
+def test_upsert_updates_and_inserts(spark):
+    wh = warehouse(spark)
+    for batch_id, rows in enumerate([[(1, "a", 1.0), (1, None, 2.0)], [(1, None, 3.0), (2, "a", 4.0)]]):
+        wh.upsert(spark.createDataFrame(rows, "window_start long, location string, score double"), "t", KPI_KEY, batch_id)
+    assert {tuple(r) for r in wh.read("t").collect()} == {(1, "a", 1.0), (1, None, 3.0), (2, "a", 4.0)}
+
+
+def test_large_tables_are_read_in_ranges(spark):
+    wh = warehouse(spark)
+    rows = spark.range(100).selectExpr("if(id % 10 = 0, null, id * id) AS k", "id", "timestamp_seconds(id * 7777) AS at")
+    wh.append(rows, "t")
+    for column in ("k", "id", "at"):
+        read = wh.read("t", by=column, connections=4)
+        assert read.rdd.getNumPartitions() == 4 and sorted(r.id for r in read.collect()) == list(range(100))
+    wh.append(rows.limit(0), "empty")
+    assert wh.read("empty", by="k").count() == 0
+
+
+def test_tables_are_exchanged_together_or_not_at_all(spark):
+    wh = warehouse(spark)
+    old, new = spark.range(3), spark.range(5, 10)
+    wh.replace_all({"a": old, "b": old})
+    wh.replace_all({"a": new, "b": new})
+    assert wh.read("a").count() == wh.read("b").count() == 5
+    # The second table has another column by now, so the exchange fails.
+    with pytest.raises(Exception, match="other"):
+        wh.replace_all({"a": old, "b": old.withColumnRenamed("id", "other")})
+    assert wh.read("a").count() == wh.read("b").count() == 5
+
+
 def test_kpi_repair_in_warehouse(spark, small_dir):
     wh = warehouse(spark)
     stored = spark.read.parquet(os.path.join(small_dir, "kpi_store.parquet"))

@@ -89,9 +89,8 @@ def pane_aggregate(
             partial.append(F.count_if(F.col(col) == 1).alias(f"{name}__n"))
         if kind == "rows":
             partial.append(F.count(F.lit(1)).alias(f"{name}__n"))
-    panes = df.groupBy(*keys, (t - F.pmod(t, F.lit(slide_us))).alias("_pane")).agg(*partial)
-    k = F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1)))
-    spread = panes.withColumn("_k", k).withColumn("_ws", F.col("_pane") - F.col("_k").cast("bigint") * F.lit(slide_us).cast("bigint"))
+    pane = F.window(ts, slide) if df.isStreaming else t - F.pmod(t, F.lit(slide_us))
+    panes = df.groupBy(*keys, pane.alias("_pane")).agg(*partial)
     final: list[Column] = []
     for name, (kind, _) in measures.items():
         n = F.sum(f"{name}__n")
@@ -103,6 +102,11 @@ def pane_aggregate(
             final.append(F.when(n >= 2, F.sqrt(m2 / (n - 1))).alias(name))
         else:
             final.append(n.cast("bigint").alias(name))
+    if df.isStreaming:
+        merged = panes.groupBy(F.window(F.window_time("_pane"), size, slide).alias("window"), *keys).agg(*final)
+        return flatten_window(merged).select("window_start", "window_end", *keys, *measures)
+    k = F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1)))
+    spread = panes.withColumn("_k", k).withColumn("_ws", F.col("_pane") - F.col("_k").cast("bigint") * F.lit(slide_us).cast("bigint"))
     windows = spread.groupBy("_ws", *keys).agg(*final)
     return windows.select(
         F.timestamp_micros("_ws").alias("window_start"),
@@ -112,15 +116,6 @@ def pane_aggregate(
     )
 
 
-def _common_averages(suffix: str) -> dict[str, Column]:
-    return {
-        f"avg_soil_temp_{suffix}": F.avg("soil_temperature_c"),
-        f"avg_soil_humidity_{suffix}": F.avg("soil_humidity_percent"),
-        f"avg_salinity_{suffix}": F.avg("soil_salinity_ds_m"),
-        f"avg_env_health_score_{suffix}": F.avg("env_health_score"),
-    }
-
-
 def _pane_measures(suffix: str, extra: dict[str, tuple[str, str | None]]) -> dict[str, tuple[str, str | None]]:
     return {
         f"avg_soil_temp_{suffix}": ("avg", "soil_temperature_c"),
@@ -131,57 +126,44 @@ def _pane_measures(suffix: str, extra: dict[str, tuple[str, str | None]]) -> dic
 
 
 def stats_5m(df: DataFrame, size: str = "5 minutes", slide: str = "1 minute", keys: tuple[str, ...] = ("location",)) -> DataFrame:
-    """Sliding short-term statistics, the base of trend deltas and z-scores.
+    """Sliding short-term statistics, the base of trend deltas and z-scores."""
+    spec = _pane_measures(
+        "5m",
+        {
+            "std_soil_temp_5m": ("std", "soil_temperature_c"),
+            "std_soil_humidity_5m": ("std", "soil_humidity_percent"),
+            "anomaly_temp_count_5m": ("flags", "is_anomaly_temp"),
+            "anomaly_humidity_count_5m": ("flags", "is_anomaly_humidity"),
+            "error_count_5m": ("flags", "is_sensor_error"),
+            "records_5m": ("rows", None),
+        },
+    )
+    return pane_aggregate(df, spec, size, slide, keys)
 
-    Batch input is aggregated through panes; streams use Spark's window expansion.
-    """
-    if not df.isStreaming:
-        spec = _pane_measures(
-            "5m",
-            {
-                "std_soil_temp_5m": ("std", "soil_temperature_c"),
-                "std_soil_humidity_5m": ("std", "soil_humidity_percent"),
-                "anomaly_temp_count_5m": ("flags", "is_anomaly_temp"),
-                "anomaly_humidity_count_5m": ("flags", "is_anomaly_humidity"),
-                "error_count_5m": ("flags", "is_sensor_error"),
-                "records_5m": ("rows", None),
-            },
-        )
-        return pane_aggregate(df, spec, size, slide, keys)
-    m = _common_averages("5m") | {
-        "std_soil_temp_5m": F.stddev_samp("soil_temperature_c"),
-        "std_soil_humidity_5m": F.stddev_samp("soil_humidity_percent"),
+
+def early_stats_5m(df: DataFrame, size: str = "5 minutes", slide: str = "1 minute", keys: tuple[str, ...] = ("location",)) -> DataFrame:
+    """Averages and counts of :func:`stats_5m` in one stateful step, so that a stream can publish windows before they end."""
+    m = {
+        "avg_soil_temp_5m": F.avg("soil_temperature_c"),
+        "avg_soil_humidity_5m": F.avg("soil_humidity_percent"),
         "anomaly_temp_count_5m": count_flag("is_anomaly_temp"),
-        "anomaly_humidity_count_5m": count_flag("is_anomaly_humidity"),
         "error_count_5m": count_flag("is_sensor_error"),
-        "records_5m": F.count(F.lit(1)),
     }
     return window_aggregate(df, m, size, slide, keys)
 
 
 def stats_1h(df: DataFrame, size: str = "1 hour", slide: str = "5 minutes", keys: tuple[str, ...] = ("location",)) -> DataFrame:
-    """Sliding hourly statistics, the base of reliability scores and anomaly rates.
-
-    Batch input is aggregated through panes; streams use Spark's window expansion.
-    """
-    if not df.isStreaming:
-        spec = _pane_measures(
-            "1h",
-            {
-                "std_soil_temp_1h": ("std", "soil_temperature_c"),
-                "error_count_1h": ("flags", "is_sensor_error"),
-                "records_1h": ("rows", None),
-                "anomaly_temp_count_1h": ("flags", "is_anomaly_temp"),
-            },
-        )
-        return pane_aggregate(df, spec, size, slide, keys)
-    m = _common_averages("1h") | {
-        "std_soil_temp_1h": F.stddev_samp("soil_temperature_c"),
-        "error_count_1h": count_flag("is_sensor_error"),
-        "records_1h": F.count(F.lit(1)),
-        "anomaly_temp_count_1h": count_flag("is_anomaly_temp"),
-    }
-    return window_aggregate(df, m, size, slide, keys)
+    """Sliding hourly statistics, the base of reliability scores and anomaly rates."""
+    spec = _pane_measures(
+        "1h",
+        {
+            "std_soil_temp_1h": ("std", "soil_temperature_c"),
+            "error_count_1h": ("flags", "is_sensor_error"),
+            "records_1h": ("rows", None),
+            "anomaly_temp_count_1h": ("flags", "is_anomaly_temp"),
+        },
+    )
+    return pane_aggregate(df, spec, size, slide, keys)
 
 
 def stats_1d(df: DataFrame, keys: tuple[str, ...] = ("location",)) -> DataFrame:
@@ -211,6 +193,30 @@ def daily_kpis(df: DataFrame, keys: tuple[str, ...] = ("location",)) -> DataFram
     return window_aggregate(df, m, "1 day", keys=keys)
 
 
+def daily_kpi_parts(df: DataFrame) -> DataFrame:
+    """Each hour's share of :func:`daily_kpis`: sums and counts by ``hour_start`` and location."""
+    return df.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"), "location").agg(
+        F.sum("env_health_score").alias("score_sum"),
+        F.count("env_health_score").alias("score_count"),
+        count_flag("needs_watering").alias("dry_count"),
+        count_flag("is_anomaly_temp").alias("anomaly_count"),
+        count_flag("is_sensor_error").alias("error_count"),
+        F.count(F.lit(1)).alias("records"),
+    )
+
+
+def merge_daily_kpis(parts: DataFrame) -> DataFrame:
+    """Add up the parts of each day: the rows of :func:`daily_kpis`."""
+    m = {
+        "avg_env_health_score_day": F.try_divide(F.sum("score_sum"), F.sum("score_count")),
+        "pct_time_dry": F.sum("dry_count") / F.sum("records"),
+        "anomaly_count_day": F.sum("anomaly_count"),
+        "error_count_day": F.sum("error_count"),
+        "records_day": F.sum("records"),
+    }
+    return window_aggregate(parts, m, "1 day", ts="hour_start")
+
+
 def with_grade(daily: DataFrame, cuts: GradeCuts = DEFAULT_GRADES, score: str = "avg_env_health_score_day") -> DataFrame:
     """A at >= 80, B at >= 60, C at >= 40, else D (a NULL score included)."""
     return daily.withColumn("farm_health_grade", rules.grade(F.col(score), cuts.a, cuts.b, cuts.c))

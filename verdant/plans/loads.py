@@ -69,7 +69,7 @@ def load_location_dimension(
 def repair_kpi_table(warehouse: JdbcWarehouse, name: str = "daily_farm_kpis") -> DataFrame:
     """Keep the latest row per (day, site) of the warehouse KPI table, in one transaction."""
     repaired = latest_kpi_rows(warehouse.read(name))
-    warehouse.replace_all(repaired, name)
+    warehouse.replace_all({name: repaired})
     return warehouse.read(name)
 
 
