@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from verdant.llm.language import fit_language_model
@@ -50,6 +51,26 @@ def test_main_text_of_pages(spark):
     assert found[1].n_chars == len(text)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="layout has-sidebar"><p>{}</p></div>',
+        '<div class="with-sidebar"><main><p>{}</p></main><div class="sidebar">Other posts</div></div>',
+        '<div class="sidebar-layout"><main><p>{}</p></main></div>',
+        '<article class="post related-posts-enabled"><p>{}</p></article>',
+        "<nav><a href=x>Home</a><article><p>{}</p></article>",
+        "<nav><a href=x>Home</a><p>{}</p>",
+        "<form action=x><main><p>{}</p></main></form>",
+        "<article><p>{}</p></article><div id=comments><article class=comment><p>I do not agree</p></article></div>",
+        '<article><p>{}</p></article><div class="related-posts"><p>Read this too</p></div>',
+    ],
+)
+def test_articles_survive_their_layout(layout):
+    weights = ContentWeights({"text": 1.0, "nav": -2.0, "sidebar": -2.0, "comments": -2.0, "related": -2.0}, {})
+    article = " ".join(f"word{k}" for k in range(60))
+    assert weights.extract(f"<body>{layout.format(article)}</body>") == article
+
+
 def test_boilerplate_inside_an_article_costs_nothing():
     weights = ContentWeights({"text": 1.0, "ad": -2.0, "aside": -2.0}, {"aside": 2.0, "a": 2.0})
     advert = "<div class='ad'>" + "buy " * 40 + "</div><aside>" + "<a href=x>more</a>" * 30 + "</aside>"

@@ -32,13 +32,16 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 
 # Elements that never belong to the text of an article.
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-# Class, id and role names that tell the same of any element.
+# Class, id and role names that tell the same of any element, as the first or last part of a name.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?=$|[\s_-])",
+    r"(?<![^\s])(?:[^\s_-]+[_-])*?(?P<what>ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|modal|nav\w*|newsletter"
+    r"|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?:[_-][^\s_-]+)*(?!\S)",
     re.IGNORECASE,
 )
+# Names that only tell what a page has or lacks, such as has-sidebar.
+STATE = re.compile(r"(?:^|[_-])(?:has|have|with|without|no|is|show|hide|enabled|disabled|on|off|open|closed)(?:$|[_-])", re.IGNORECASE)
 MAIN = {"article", "main"}
+STARTS_TEXT = {*MAIN, "h1", "h2", "p"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
@@ -54,41 +57,74 @@ class Piece:
     beside: bool  # belongs to boilerplate, tags of its own elements included
 
 
+def _named_boilerplate(attributes: str) -> str | None:
+    """The name that marks an element as boilerplate, if any."""
+    names = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
+    return next((found["what"].lower() for found in BOILERPLATE_NAMES.finditer(names) if not STATE.search(found[0])), None)
+
+
+def _ends(tags: list[re.Match]) -> dict[int, int]:
+    """For each element that is closed, by the number of its opening tag, that of its closing tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for k, tag in enumerate(tags):
+        if tag[3]:
+            own = opened.setdefault(tag[3].lower(), [])
+            if tag[2] != "/":
+                own.append(k)
+            elif own:
+                ends[own.pop()] = k
+    return ends
+
+
 def pieces(html: str) -> tuple[list[Piece], bool]:
-    """Read a page; also tell whether it marks its main part."""
+    """Read a page; also tell whether it marks its main part.
+
+    An element with a boilerplate name that holds the largest main part is no boilerplate. One
+    that is never closed ends where a main part, a headline or a paragraph begins.
+    """
     found: list[Piece] = []
-    around: list[list] = []  # open boilerplate: element, what it is, elements of that name open inside
+    tags = list(_TAG.finditer(html))
+    ends = _ends(tags)
+    hints = {k: _named_boilerplate(tag[4]) for k, tag in enumerate(tags) if tag[3] and tag[2] != "/" and tag[4]}
+    mains = [(tags[ends.get(k, -1)].end() - tag.end(), k) for k, tag in enumerate(tags) if tag[3] and tag[2] != "/" and tag[3].lower() in MAIN and not hints.get(k)]
+    largest = max(mains)[1] if mains else None
+    kind, until = None, -1  # the boilerplate around this place, and the tag that ends it
     main = at = 0
     marked = False
 
     def add_text(end: int) -> None:
         if end > at and (text := html[at:end]) and not text.isspace():
             text = unescape(text)
-            found.append(Piece(around[-1][1] if around else "text", text, len(text.split()), main > 0, bool(around)))
+            found.append(Piece(kind or "text", text, len(text.split()), main > 0, kind is not None))
+
+    def end_of(k: int, name: str) -> int:
+        """Where boilerplate that begins at tag k ends; a paragraph does so at the next block."""
+        after = range(k + 1, len(tags))
+        if name == "p":
+            return next((j for j in after if tags[j][3] and tags[j][3].lower() not in INLINE), len(tags))
+        return ends[k] if k in ends else next((j for j in after if tags[j][3] and tags[j][2] != "/" and tags[j][3].lower() in STARTS_TEXT), len(tags))
 
-    for tag in _TAG.finditer(html):
+    for k, tag in enumerate(tags):
         add_text(tag.start())
         at = tag.end()
         if not tag[3]:
             continue
         name, closing = tag[3].lower(), tag[2] == "/"
-        beside = bool(around)
-        if around and around[-1][0] == "p" and name not in INLINE:
-            around.pop()
-        if around and name == around[-1][0]:
-            around[-1][2] += -1 if closing else 1
-            if around[-1][2] < 0:
-                around.pop()
-        elif not closing and name not in VOID and name not in ("html", "body"):
-            names = " ".join(x.strip("\"'") for x in _NAMES.findall(tag[4])) if tag[4] else ""
-            hint = BOILERPLATE_NAMES.search(names) if names else None
+        beside = kind is not None
+        if k >= until and beside:
+            # The closing tag still belongs to the boilerplate; any other begins something new.
+            kind, beside = None, closing
+        if kind is None and not closing and name not in VOID and name not in ("html", "body"):
+            hint = hints.get(k)
             # An article's own header holds its headline.
-            if name in BOILERPLATE and not (name == "header" and main) or hint and not (main and hint[1].lower() == "header"):
-                around.append([name, name if name in BOILERPLATE else hint[1].lower(), 0])
-        if name in MAIN and not around:
+            if (name in BOILERPLATE and not (name == "header" and main)) or (hint and not (main and hint == "header")):
+                if largest is None or not k <= largest <= ends.get(k, -1):
+                    kind, until = name if name in BOILERPLATE else hint, end_of(k, name)
+        if name in MAIN and kind is None:
             main = max(0, main - 1) if closing else main + 1
             marked = True
-        found.append(Piece("br" if name == "br" else name, None, 0, main > 0, beside or bool(around)))
+        found.append(Piece(name, None, 0, main > 0, beside or kind is not None))
     add_text(len(html))
     return found, marked
 
@@ -149,7 +185,8 @@ def learn_weights(pages: DataFrame) -> ContentWeights:
 
     marking = pages.where("html ilike '%<article%' or html ilike '%<main%'").select(F.col("html").alias("text"))
     counts = per_label_sample(marking, F.lit("marked"), LEARNING_PAGES).mapInArrow(count, "is_text boolean, kind string, inside long, outside long").groupBy("is_text", "kind")
-    rows = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(500).collect()
+    # The learning pages are few, and so are their kinds of tags.
+    rows = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     # One mark is worth a few words, so that kinds never seen keep a sensible weight.
     word = {"text": 1.0} | {r.kind: max(-2.0, min(1.0, log((r.inside + 1) / (r.outside + 5)))) for r in rows if r.is_text and r.kind != "text"}
     tag = {r.kind: max(0.05, min(2.0, 0.3 * log(1 + (r.outside + 1) / (r.inside + 1)))) for r in rows if not r.is_text}
