@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,14 @@ def test_near_copies_match_all_pairs(docs, texts):
         assert found[doc_id].n_copies == sum((t or "") == (text or "") for _, t in texts)
 
 
+def test_near_copies_of_texts_that_share_an_id(spark):
+    text = [f"w{k}" for k in range(60)]
+    near = " ".join([*text[:-1], "other"])
+    rows = [(5, "something else entirely, and nothing more"), (5, " ".join(text)), (7, near), (None, near), (None, "alone here")]
+    found = join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in found) == Counter([(5, 5, 0, 1), (5, 5, 1, 1), (7, 5, 1, 2), (None, 5, 1, 2), (None, None, 0, 1)])
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     expected = {k: (r.class_id, r.n_links) for k, r in rows(join_similar(docs)).items()}
     monkeypatch.setattr("verdant.llm.near_copies.BLOCK_TEXTS", 3)
@@ -98,7 +107,9 @@ def test_unlikely_pairs_need_more_agreement():
     assert least_agreement(64, tolerance=0.1) > least_agreement(64)
 
 
-def test_contamination_matches_a_plain_scan(spark, docs, texts):
+@pytest.mark.parametrize("pass_bytes", [2_000_000, 100])
+def test_contamination_matches_a_plain_scan(spark, docs, texts, monkeypatch, pass_bytes):
+    monkeypatch.setattr("verdant.llm.contamination.PASS_BYTES", pass_bytes)
     items = [("a", texts[11][1]), ("b", "TWO-words"), ("c", texts[15][1]), ("d", None), ("e", "!"), ("b", "TWO-words")]
     windows = {}
     for item, text in items:
@@ -117,6 +128,13 @@ def test_contamination_matches_a_plain_scan(spark, docs, texts):
         assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (len(own), len(hit), sorted(names), 0 < len(hit) and 20 * len(hit) >= len(own))
 
 
+def test_contamination_of_rows_without_id(spark):
+    docs = spark.createDataFrame([(None, "one two three"), (None, None), (1, "four")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in contamination(docs, items).collect()) == [(0, 0, 0), (0, 3, 2), (1, 1, 0)]
+    assert contamination(docs.limit(0), items).count() == 0 and contamination(docs, items.limit(0)).count() == 3
+
+
 def test_passages_with_other_words_between(spark):
     index = index_documents(spark.createDataFrame([(1, "a red and very old house"), (2, "old red house")], "doc_id long, text string"))
     items = spark.createDataFrame([("x", "red old house")], "item_id string, text string")

@@ -102,6 +102,20 @@ def test_bucket_lengths_are_the_best():
     assert cost(best_lengths(lengths, counts, 3)) == min(cost((*ends, 21)) for ends in combinations(lengths[:-1].tolist(), 2))
 
 
+def test_empty_tables_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "Mr. Smith has an MIT License")], "doc_id long, text string")
+    extra = docs.withColumns({c: F.lit(1) for c in ("row", "parts", "label", "lang", "score", "n", "n_tokens", "segment", "place")})
+    labelled = spark.createDataFrame([("some text here", "en", 1), ("ein text hier", "de", 0)], "text string, lang string, toxic int")
+    operators = [
+        lambda d: replace_personal_data(d, "key"), scan_licenses, pack,
+        fit_language_model(labelled, F.col("lang")).predict, fit_examples(labelled, F.col("toxic")).predict,
+    ]
+    for operator in operators:
+        assert operator(docs.limit(0)).count() == 0 and operator(extra).count() == 1
+    pages = spark.createDataFrame([(1, "u", "<p>word")], "page_id long, url string, html string")
+    assert extract_main_text(pages.limit(0)).count() == 0 and extract_main_text(pages.withColumn("text", F.lit(2))).count() == 1
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Personal data below is made up for this test.
     texts = [
@@ -144,6 +158,27 @@ def test_names_are_replaced_wherever_they_stand(spark):
     assert found[3].startswith(f'Mr. {smith} has password="') and found[3].count("Smith") == 0
 
 
+def test_names_of_all_forms_and_ordinary_words(spark):
+    # The people and credentials below are made up for this test.
+    replaced = ["Dr. Miller", "Mr. O'Brien", "Mr.  Brown", "Prof. Smith-Jones", "Mrs. Anna-Maria D’Arcy", "x" * 90 + "@mail.example"]
+    kept = ["token: see the manual", "The secret: nobody knows it", "password: Nobody. Knows", "Dr. said Mr. and", "will it rain?"]
+    mixed = "Mr. Will came. Will it rain? Yes, said Will."
+    texts = [*replaced, *kept, mixed]
+    found = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    for k, text in enumerate(replaced):
+        assert found[k].n_replaced > 0 and not any(part in found[k].text for part in re.findall(r"\w{3,}", text.split(" ", 1)[-1]) if part not in ("mail", "example"))
+    assert [found[len(replaced) + k].text for k in range(len(kept))] == kept
+    will = re.match(r"Mr\. (\w+) came", found[len(texts) - 1].text)[1]
+    assert will != "Will" and found[len(texts) - 1].text == f"Mr. {will} came. Will it rain? Yes, said {will}."
+
+
+def test_rows_without_id_get_distinct_replacements(spark):
+    # Made-up numbers, so many that some first replacements clash.
+    texts = [f"{k:03d}-12-3456" for k in range(900)]
+    found = replace_personal_data(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string"), "key").collect()
+    assert len({r.text for r in found} - set(texts)) == 900
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     # Card numbers of this form have few possible replacements, so that some must clash.
     entities = spark.createDataFrame([("person", f"{k:03d}") for k in range(0, 400, 3)], "kind string, canonical string")

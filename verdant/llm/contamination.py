@@ -22,7 +22,7 @@ from verdant.session import stored
 
 SEGMENT_WORDS = 2_000_000
 # Benchmark text that one search pass holds in memory; a larger benchmark takes more passes.
-PASS_BYTES = 8_000_000
+PASS_BYTES = 2_000_000
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in so many is part of a benchmark passage.
 WORDS_PER_HIT = 20
@@ -49,7 +49,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
             last = np.flatnonzero(np.append(words[1:] != words[:-1], True)) if len(words) else order
             columns = [
                 pa.array([number]),
-                pa.array([np.concatenate(ids)], pa.list_(pa.int64())),
+                pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids)),
                 pa.array([np.concatenate(sizes).astype(np.int32)], pa.list_(pa.int32())),
                 *(pa.array([x.tobytes()], pa.binary()) for x in (words[last], (last + 1).astype(np.int32), order)),
             ]
@@ -58,7 +58,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             doc_ids = batch.column(0).cast(pa.int64())
             for words in word_slices(batch.column(1), FOLDED):
-                ids.append(doc_ids[words.first : words.first + words.n_docs].to_numpy(zero_copy_only=False))
+                ids.append(doc_ids.slice(words.first, words.n_docs))
                 sizes.append(np.diff(words.offsets))
                 hashes.append(words.hash)
                 size += len(words.hash)
@@ -145,33 +145,38 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     return found
 
 
+def _phrases(texts: list[str], window: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """All distinct words of the items, and their passages grouped by length: item numbers, and rows of word numbers."""
+    items, passages = [], []
+    for words in word_slices(pa.array(texts, pa.string()), FOLDED):
+        at, _ = words.grams(window)
+        items.append(words.first + words.doc[at])
+        passages.append(words.hash[at[:, None] + np.arange(window)])
+        for d in np.flatnonzero((np.diff(words.offsets) > 0) & (np.diff(words.offsets) < window)):
+            items.append(np.array([words.first + d]))
+            passages.append(words.hash[words.offsets[d] : words.offsets[d + 1]][None, :])
+    vocabulary = np.unique(np.concatenate([p.ravel() for p in passages])) if passages else np.zeros(0, np.uint64)
+    return vocabulary, [(item, np.searchsorted(vocabulary, rows)) for item, rows in zip(items, passages, strict=True)]
+
+
 def _searcher(items: list, window: int, slop: int):
-    # Windows that several items share are searched once.
-    owners: dict[tuple[int, ...], set[int]] = {}
-    for words in word_slices(pa.array([row.text for row in items], pa.string()), FOLDED):
-        for d in range(words.n_docs):
-            item = words.hash[words.offsets[d] : words.offsets[d + 1]].tolist()
-            for at in range(max(1, len(item) - window + 1) if item else 0):
-                owners.setdefault(tuple(item[at : at + window]), set()).add(words.first + d)
-    names = [row.item_id for row in items]
-    vocabulary = np.array(sorted({w for key in owners for w in key}), np.uint64)
-    phrases = [(np.searchsorted(vocabulary, np.array(key, np.uint64)), sorted(who)) for key, who in owners.items()]
+    texts, names = [row.text for row in items], [row.item_id for row in items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, phrases = _phrases(texts, window)
         for batch in batches:
             for number, doc_words, terms, term_ends, places in zip(*batch.columns, strict=True):
                 doc_ends = np.cumsum(doc_words.values.to_numpy())
                 segment = Segment(doc_ends, *(x.as_buffer() for x in (terms, term_ends, places)))
                 ranks = segment.ranks(vocabulary)
                 spans: dict[int, list] = {}
-                for words, who in phrases:
-                    here = ranks[words]
-                    if here.min() < 0:
-                        continue
-                    starts, ends = segment.near(here, slop) if slop else ((s := segment.phrase(here)), s + len(here))
-                    if len(starts):
-                        for item in who:
-                            spans.setdefault(item, []).append((starts, ends))
+                for owners, passages in phrases:
+                    found = ranks[passages]
+                    for k in np.flatnonzero((found >= 0).all(axis=1)):
+                        here = found[k]
+                        starts, ends = segment.near(here, slop) if slop else ((s := segment.phrase(here)), s + len(here))
+                        if len(starts):
+                            spans.setdefault(int(owners[k]), []).append((starts, ends))
                 for item, parts in spans.items():
                     starts, ends = (np.concatenate(x) for x in zip(*parts, strict=True))
                     doc = np.searchsorted(doc_ends, starts, "right")

@@ -12,7 +12,6 @@ text, and a band or group with very many texts is cut into blocks that are compa
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from math import comb
 
@@ -57,7 +56,6 @@ def least_agreement(compared: int, threshold: float = THRESHOLD, tolerance: floa
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).cast(pa.large_string()).fill_null("")
-        digests = [hashlib.blake2b(t.as_buffer(), digest_size=16).digest() for t in texts]
         signatures: list[bytes | None] = [None] * len(texts)
         for words in word_slices(texts, FOLDED):
             doc, shingles = words.shingles(SHINGLE_WORDS)
@@ -67,7 +65,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = np.stack([np.minimum.reduceat((shingles * f) >> np.uint64(32), first) for f in _FACTORS], axis=1).astype(np.uint32)
             for d, row in zip(doc[first].tolist(), values, strict=True):
                 signatures[words.first + d] = row.tobytes()
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], ["doc_id", "digest", "signature"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "digest", "size")), pa.array(signatures, pa.binary())], ["doc_id", "digest", "size", "signature"])
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +180,13 @@ def join_similar(docs: DataFrame) -> DataFrame:
     doc_id that a chain of links leads to; n_links, how many different texts are linked to this
     one; n_copies, how many documents have exactly this text. Texts of fewer than five words
     count as one shingle; texts without words, NULL among them, are only alike if equal. Rows
-    that repeat a doc_id are rows of their own, and rows without one are left out.
+    that repeat a doc_id, or have none, are rows of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, digest binary, signature binary"), "sketches")
-    texts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")), "distinct-texts")
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).cast("long").alias("size"))
+    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, digest binary, size long, signature binary"), "sketches")
+    distinct = sketches.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_copies"), F.first("size").alias("size"), F.first("signature").alias("signature"))
+    texts = stored(distinct.withColumn("text_id", F.monotonically_increasing_id()), "distinct-texts")
     signed_texts = texts.where("signature is not null").select("text_id", "signature")
 
     bands = stored(signed_texts.mapInArrow(_band_keys, "text_id long, bands array<long>").select("text_id", F.explode("bands").alias("band")), "bands")
@@ -202,9 +202,11 @@ def join_similar(docs: DataFrame) -> DataFrame:
     groups = stored(connected_components(likely), "likely-groups")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = groups.join(sizes, "component").withColumnRenamed("node", "text_id")
-    contents = _in_blocks(docs.join(members, docs["doc_id"] == members["text_id"]).select("text_id", "component", "n", "text"), "component", "n")
-    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    members = groups.join(sizes, "component").withColumnRenamed("node", "text_id").join(texts.select("text_id", "digest", "first_doc", "size"), "text_id")
+    # Every text travels once for each part that its group is dealt into.
+    volume = members.agg(F.sum(F.col("size") * F.ceil(F.col("n") / BLOCK_TEXTS))).first()[0] or 0
+    one_copy = docs.drop("size").join(members.withColumnRenamed("digest", "_digest"), (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    contents = _in_blocks(one_copy.select("text_id", "component", "n", "text"), "component", "n")
     links = stored(
         contents.select("text_id", "text", "block", "side", F.pmod(F.xxhash64("block"), F.lit(1 + volume // BUCKET_BYTES)).alias("bucket"))
         .dropDuplicates(["block", "text_id"])
@@ -214,7 +216,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     )
     classes = connected_components(links).withColumnRenamed("node", "text_id")
     counts = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("n_links"))
-    found = texts.select("digest", "text_id", "n_copies").join(classes, "text_id", "left").join(counts, "text_id", "left")
-    return sketches.select("doc_id", "digest").join(found, "digest").select(
-        "doc_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "n_copies"
+    found = texts.select("digest", "text_id", "first_doc", "n_copies").join(classes, "text_id", "left").join(counts, "text_id", "left")
+    first = found.where("component is not null").groupBy("component").agg(F.min("first_doc").alias("class_id"))
+    return sketches.select("doc_id", "digest").join(found.join(first, "component", "left"), "digest").select(
+        "doc_id", F.coalesce("class_id", "first_doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "n_copies"
     )

@@ -19,9 +19,20 @@ from pyspark.sql import functions as F
 
 from verdant.session import stored
 
-TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Sr|Господин"}
+TITLES = {
+    "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа",
+    "m": "Mr|Herr|Monsieur|Señor|Sr|Господин",
+    "n": "Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesor|Доктор|Профессор",
+}
+# Names that are ordinary words too. Where they begin a sentence, only a title makes them names.
+ORDINARY = (
+    "bank banks bell bill bishop black bloom bond bright brook brown bush case chance church cook cross day dean early faith field fields fish flowers"
+    " forest fox frank gold good grace grant gray green hand hill hope hunter king knight lane little long love mark may miles miller mills moon moore"
+    " noble page park parker pope post potter powers price rice rich rivers rose sharp short silver small snow stone summer summers swift walker wall"
+    " ward waters weeks white wild will winter wise wood woods young"
+).split()
 # What entities look like on their own.
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ACCESS_KEY = r"(?=A[KS]IA)(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
 NUMBERS = r"(?=[0-9+(])(?:" + "|".join((
     r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)",  # network address
@@ -31,14 +42,19 @@ NUMBERS = r"(?=[0-9+(])(?:" + "|".join((
 )) + ")"
 # Entities told by what stands before them: values of secret settings, and names after a title.
 # A value in quotes ends with them, whatever it holds; any other at white space or a separator.
+# After a mere colon a plain word is ordinary text, as in "the secret: nobody knows".
+_PLAIN_WORD = r"""(?:\p{L}\p{Ll}*[-.!?:'’)]*+)(?=[\s"'<>&,;\\]|\z)"""
 SECRET = (
-    r"""((?=[pstaPSTA])(?i:password|passwd|secret|token|api_?key)\\?["']?\s*+[=:]++>?\s*+\\?["']?)"""
+    r"""((?=[pstaPSTA])(?i:password|passwd|secret|token|api_?key)\\?["']?\s*+(?:(?=:*+=)[=:]++>?\s*+|:++\s*+(?!"""
+    + _PLAIN_WORD
+    + r"""))\\?["']?)"""
     r"""((?<=[^\\]")[^"\\]*+(?:\\.[^"\\]*+)*+(?=")|(?<=[^\\]')[^'\\]*+(?:\\.[^'\\]*+)*+(?=')|(?:[^\s"'<>&,;\\]|\\(?!["']))++)"""
 )
-TITLE = {gender: rf"(?<![\p{{L}}\p{{N}}])(?:{titles})\.? " for gender, titles in TITLES.items()}
-ANY_TITLE = f"(?:{TITLE['f']}|{TITLE['m']})"
-# A family name may follow the first one.
-NAMES = r"(\p{Lu}\p{L}+)(?: (\p{Lu}\p{L}+))?"
+TITLE = {gender: rf"(?<![\p{{L}}\p{{N}}])(?:{titles})\.?[\s\u00A0]{{1,9}}" for gender, titles in TITLES.items()}
+ANY_TITLE = f"(?:{'|'.join(TITLE.values())})"
+# Parts of a name may be joined, as in O'Brien and Smith-Jones. A family name may follow the first one.
+NAME = r"\p{Lu}(?:\p{L}*(?:['’-]\p{Lu}\p{L}*)+|\p{L}+)"
+NAMES = rf"({NAME})(?:[ \u00A0]+({NAME}))?"
 _NUMBERS = ("phone", "card", "person")
 # Syllables of invented names, by script.
 SYLLABLES = {
@@ -78,12 +94,23 @@ def _names(text: Column, title: str) -> Column:
     return F.array_except(F.array_union(first, family), F.array(F.lit("")))
 
 
+def _mentions(names: Column) -> Column:
+    """The pattern of all mentions of these names."""
+
+    def one_of(names: Column, before: str) -> Column:
+        return F.when(F.size(names) > 0, F.concat(F.lit(rf"(?<![\p{{L}}\p{{N}}]){before}(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])")))
+
+    words = F.filter(names, lambda n: F.lower(n).isin(ORDINARY))
+    others = F.array_except(names, words)
+    inside = rf"(?:(?<={ANY_TITLE})|(?<=[^.!?:\s\"'“«(][\s\u00A0]))"
+    return F.concat_ws("|", one_of(F.array_union(others, F.transform(others, F.upper)), ""), one_of(words, inside))
+
+
 def _parts(text: Column) -> Column:
     """The text cut at its entities: every second part is one."""
     plain = reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), ESCAPES, text)
     # Most texts lack the characters that an entity needs, and skip the search for it.
-    names = _with(_names(plain, ANY_TITLE), lambda n: F.array_join(F.array_union(n, F.transform(n, F.upper)), "|"))
-    mentions = F.when(plain.rlike(ANY_TITLE + NAMES), F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), names, F.lit(r")(?![\p{L}\p{N}])")))
+    mentions = F.when(plain.rlike(ANY_TITLE + NAMES), _with(_names(plain, ANY_TITLE), _mentions))
     shapes = F.concat_ws("|", F.when(plain.contains("@"), MAIL), F.when(plain.rlike("[0-9]|A[KS]IA"), f"{ACCESS_KEY}|{NUMBERS}"), mentions, F.lit(_NEVER))
     secret = F.when(plain.rlike("[=:]"), SECRET).otherwise(f"{_NEVER}()()")
     # All in one search, so that a secret is one entity even if a part of it looks like another.
@@ -97,7 +124,7 @@ def _joined(parts: Column) -> Column:
 
 def _kind(entity: Column) -> Column:
     """Tell the kind by the shape alone; secrets after a keyword may look like anything."""
-    shapes = {"mail": r"^[^@\s]+@[^@\s]+\.[^@\s]+$", "address": r"^\d{1,3}(\.\d{1,3}){3}$", "person": r"^\d{3}-\d{2}-\d{4}$", "phone": r"^(?=(\D*\d){6})(\+|\(?\d{3}\)?[ .-])[\d ().-]+$", "card": r"^(?=(\D*\d){12})[\d -]+$", "name": r"^\p{Lu}\p{L}+$"}
+    shapes = {"mail": r"^[^@\s]+@[^@\s]+\.[^@\s]+$", "address": r"^\d{1,3}(\.\d{1,3}){3}$", "person": r"^\d{3}-\d{2}-\d{4}$", "phone": r"^(?=(\D*\d){6})(\+|\(?\d{3}\)?[ .-])[\d ().-]+$", "card": r"^(?=(\D*\d){12})[\d -]+$", "name": f"^{NAME}$"}
     return F.coalesce(*(F.when(entity.rlike(shape), F.lit(kind)) for kind, shape in shapes.items()), F.lit("secret"))
 
 
@@ -180,9 +207,9 @@ def _genders(parts: Column, text: Column) -> Column:
 
     def gender(part: Column, i: Column, titled: Column) -> Column:
         before = F.array_join(F.slice(parts, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), "")
-        own = [F.when(before.rlike(rf"{title}(?:\p{{Lu}}\p{{L}}+ )?$"), g) for g, title in TITLE.items()]
+        own = [F.when(before.rlike(rf"{title}(?:{NAME}[ \u00A0]+)?$"), g) for g, title in TITLE.items()]
         f, m = (F.array_contains(titled[k], F.lower(part)) for k in (0, 1))
-        return F.when((i % 2 == 1) & part.rlike(r"^\p{Lu}\p{L}+$"), F.coalesce(*own, F.when(f & ~m, "f").when(m & ~f, "m"), F.lit("n")))
+        return F.when((i % 2 == 1) & part.rlike(f"^{NAME}$"), F.coalesce(*own, F.when(f & ~m, "f").when(m & ~f, "m"), F.lit("n")))
 
     titled = F.when(text.rlike(ANY_TITLE + NAMES), F.array(*(F.transform(_names(text, title), F.lower) for title in TITLE.values())))
     return _with(titled, lambda titled: F.transform(parts, lambda part, i: gender(part, i, titled)))
@@ -220,18 +247,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows that repeat a doc_id are rows of their own. The same key gives the same replacements
     for the same data.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("parts", _parts(F.col("text")))
-    entities = docs.where(F.size("parts") > 1).select(F.explode(F.filter(_described(F.col("parts")), lambda e: e.isNotNull())).alias("e"))
-    clashes = find_clashes(entities.select("e.kind", "e.canonical"), key)
-    docs = docs.withColumns({"entities": _described(F.col("parts")), "genders": _genders(F.col("parts"), F.col("text"))})
+    # Each text is searched once. Its parts are the whole text, so only they are kept.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _parts(F.col("text")).alias("parts"))
+    docs = stored(rows, "texts-in-parts").withColumn("entities", F.when(F.size("parts") > 1, _described(F.col("parts"))))
+    mentions = docs.where("entities is not null").select("row", F.explode(F.filter("entities", lambda e: e.isNotNull())).alias("e")).select("row", "e.*")
+    clashes = find_clashes(mentions.drop("row"), key)
     name = F.concat_ws(":", "kind", "canonical")
     if clashes.isEmpty():
         docs = docs.withColumn("attempts", F.lit(None).cast("map<string, int>"))
     else:
         # Only texts that mention a clashing entity look their replacements up.
-        mentions = docs.where(F.size("parts") > 1).select("doc_id", F.explode(F.filter("entities", lambda e: e.isNotNull())).alias("e")).select("doc_id", "e.*").distinct()
-        attempts = mentions.join(clashes, ["kind", "canonical"]).groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct(name, "attempt"))).alias("attempts"))
-        docs = docs.join(attempts, "doc_id", "left")
+        attempts = mentions.distinct().join(clashes, ["kind", "canonical"]).groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct(name, "attempt"))).alias("attempts"))
+        docs = docs.join(attempts, "row", "left")
 
     def replaced(row: Column) -> Column:
         entity = row["entities"]
@@ -239,5 +266,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         made = _with(_replacement(entity.kind, entity.canonical, attempt, key), lambda made: _rendered(row["parts"], entity.kind, row["genders"], made))
         return F.when(entity.isNull(), row["parts"]).otherwise(made)
 
-    text = F.when(F.size("parts") > 1, _joined(F.transform(F.arrays_zip("parts", "entities", "genders"), replaced))).otherwise(F.col("text"))
-    return docs.select("doc_id", text.alias("text"), F.greatest(F.lit(0), F.floor(F.size("parts") / 2)).cast("long").alias("n_replaced"))
+    genders = _genders(F.col("parts"), F.array_join("parts", "")).alias("genders")
+    parts = F.when(F.col("entities").isNull(), F.col("parts")).otherwise(F.transform(F.arrays_zip("parts", "entities", genders), replaced))
+    return docs.select("doc_id", _joined(parts).alias("text"), F.greatest(F.lit(0), F.floor(F.size("parts") / 2)).cast("long").alias("n_replaced"))
