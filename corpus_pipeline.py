@@ -1,11 +1,14 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables,
-and returns what it keeps. All but the last return the documents' own columns.
+and returns what it keeps. All but the last return the documents' own columns. Rows are judged
+one by one: those without a doc_id, or with one that others have too, stay if their text does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,30 +21,31 @@ from verdant.session import stored
 from verdant.sources.tables import table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _only(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose doc_id ``judge`` returns. It sees numbered rows, so missing and repeated ids do no harm."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = judge(rows.withColumn("doc_id", F.col("_row")).drop("_row"))
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in which no language can be told, such as empty ones and those without letters."""
-    found = fit_language_model(docs, F.col("lang")).predict(docs)
-    return _only(docs, found.where(F.col("lang_pred") != UNDETERMINED))
+    return _only(docs, lambda rows: fit_language_model(rows, F.col("lang")).predict(rows).where(F.col("lang_pred") != UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _only(docs, find_copies(docs).where("kept"))
+    """Keep one document of each text, also of rows that repeat each other altogether."""
+    return _only(docs, lambda rows: find_copies(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return _only(docs, join_similar(docs).where("doc_id = class_id"))
+    """Keep one document of each group of near copies."""
+    return _only(docs, lambda rows: join_similar(rows).where("doc_id = class_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return _only(docs, contamination(docs, table(spark, sf_dir, "benchmark")).where("not contaminated"))
+    return _only(docs, lambda rows: contamination(rows, table(spark, sf_dir, "benchmark")).where("not contaminated"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
