@@ -22,10 +22,13 @@ from verdant.sources.tables import table
 
 
 def _only(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows whose doc_id ``judge`` returns. It sees numbered rows, so missing and repeated ids do no harm."""
+    """The rows whose doc_id ``judge`` returns. Where ids do not tell rows apart, it sees numbers in their place."""
+    columns = docs.columns
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.join(judge(docs).select("doc_id"), "doc_id", "left_semi").select(columns)
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     kept = judge(rows.withColumn("doc_id", F.col("_row")).drop("_row"))
-    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
