@@ -3,7 +3,7 @@
 import pytest
 from compare import compare, duck
 
-from verdant.plans import jobs
+from verdant.plans import jobs, operations, repairs
 from verdant.plans import reference_sql as sql
 
 CASES = [
@@ -52,6 +52,11 @@ CASES = [
     (jobs.season_period_profile, sql.SEASON_PERIOD_PROFILE),
     (jobs.active_sites_hourly_estimate, sql.ACTIVE_SITES_HOURLY),
     (jobs.seasonal_deviation, sql.SEASONAL_DEVIATION),
+    (operations.alert_episodes, sql.ALERT_EPISODES),
+    (operations.irrigation_plan, sql.IRRIGATION_PLAN_DAILY),
+    (operations.alarm_thresholds, sql.ALARM_THRESHOLD_TUNING),
+    (repairs.repair_site_names, sql.SITE_NAME_REPAIR),
+    (repairs.rebuild_warehouse, sql.WAREHOUSE_REBUILD),
 ]
 
 

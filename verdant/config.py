@@ -94,6 +94,8 @@ TREND_DEADBAND = 0.01
 # Session gap and minimum session length of the spell detectors.
 SESSION_GAP = "15 minutes"
 SESSION_MIN_MINUTES = 2.0
+# Longest pause between alarmed minutes of one alert episode.
+EPISODE_GAP = "15 minutes"
 # Event-time lateness the streaming jobs tolerate.
 LATENESS = "1 hour"
 # z-score magnitude above which a reading is an outlier.

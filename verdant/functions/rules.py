@@ -96,6 +96,18 @@ def anomaly_label(
     )
 
 
+def alert_conditions(r: AlertRules = DEFAULT_ALERTS) -> dict[str, tuple[str, Column]]:
+    """For every display alert, the metric it watches and when that raises it."""
+    ph = F.col("soil_ph")
+    return {
+        "soil_hot": ("soil_temperature_c", F.col("soil_temperature_c") > r.soil_hot_c),
+        "air_hot": ("air_temperature_c", F.col("air_temperature_c") > r.air_hot_c),
+        "soil_dry": ("soil_humidity_percent", F.col("soil_humidity_percent") < r.soil_dry_percent),
+        "water_low": ("water_level_percent", F.col("water_level_percent") < r.water_low_percent),
+        "ph_out": ("soil_ph", (ph < r.ph_low) | (ph > r.ph_high)),
+    }
+
+
 def alerts(
     soil: Column, air: Column, soil_h: Column, water: Column, ph: Column, r: AlertRules = DEFAULT_ALERTS
 ) -> Column:

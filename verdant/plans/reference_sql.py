@@ -552,3 +552,92 @@ SELECT msg_offset, season, day_period, normal_air_temp, normal_soil_temp, CAST(e
   soil_temperature_c - normal_soil_temp AS soil_temp_dev, air_humidity_percent - expected_air_humidity AS air_humidity_dev,
   light_intensity_lux - expected_light AS light_dev
 FROM e"""
+
+# Every minute with a value of an alert's metric, and runs of alarmed ones.
+ALERT_EPISODES = BASE_CTES + """
+, watched AS (
+  SELECT location, event_ts, 'soil_hot' AS alert, soil_temperature_c AS v, soil_temperature_c > 35 AS up FROM valid
+  UNION ALL SELECT location, event_ts, 'air_hot', air_temperature_c, air_temperature_c > 40 FROM valid
+  UNION ALL SELECT location, event_ts, 'soil_dry', soil_humidity_percent, soil_humidity_percent < 40 FROM valid
+  UNION ALL SELECT location, event_ts, 'water_low', water_level_percent, water_level_percent < 20 FROM valid
+  UNION ALL SELECT location, event_ts, 'ph_out', soil_ph, soil_ph < 6 OR soil_ph > 7.5 FROM valid
+), minutes AS (
+  SELECT location, alert, date_trunc('minute', event_ts) AS minute, bool_or(up) AS up, min(event_ts) FILTER (up) AS first,
+    max(event_ts) FILTER (up) AS last, min(v) FILTER (up) AS low, max(v) FILTER (up) AS high
+  FROM watched WHERE location IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+), marked AS (
+  SELECT *, up AND NOT coalesce(lag(up) OVER w AND minute <= lag(minute) OVER w + INTERVAL 15 MINUTE, false) AS begins,
+    coalesce(NOT lead(up) OVER w AND lead(minute) OVER w <= minute + INTERVAL 15 MINUTE, false) AS recovers
+  FROM minutes WINDOW w AS (PARTITION BY location, alert ORDER BY minute)
+), numbered AS (SELECT *, sum(begins::int) OVER (PARTITION BY location, alert ORDER BY minute) AS n FROM marked)
+SELECT location, alert, min(first) AS raised_ts, max(last) AS last_ts, min(low) AS lowest, max(high) AS highest,
+  CASE WHEN arg_max(recovers, minute) THEN 'recovered' ELSE 'silent' END AS ended_by
+FROM numbered WHERE up GROUP BY location, alert, n"""
+
+IRRIGATION_PLAN_DAILY = BASE_CTES + """
+, r AS (
+  SELECT location, event_ts, msg_offset, CASE WHEN soil_humidity_percent BETWEEN 0 AND 100 THEN soil_humidity_percent END AS h,
+    CASE WHEN water_level_percent BETWEEN 0 AND 100 THEN water_level_percent END AS water
+  FROM valid WHERE location IS NOT NULL
+), days AS (
+  SELECT location, CAST(event_ts AS DATE) AS day, max(event_ts) AS last_ts, arg_max(h, (event_ts, msg_offset)) AS last_h
+  FROM r WHERE h IS NOT NULL GROUP BY ALL
+), trends AS (
+  SELECT day, d.location, last_ts, last_h, arg_max(water, (event_ts, msg_offset)) FILTER (water IS NOT NULL) AS water,
+    CASE WHEN min(h) < max(h) AND min(event_ts) FILTER (h IS NOT NULL) < last_ts
+         THEN regr_slope(h, (epoch_us(event_ts) - epoch_us(last_ts)) / 3.6e9) END AS trend
+  FROM days d JOIN r ON r.location = d.location AND event_ts BETWEEN last_ts - INTERVAL 1 HOUR AND last_ts
+  GROUP BY day, d.location, last_ts, last_h
+), due AS (
+  SELECT *, CASE WHEN last_h <= 30 THEN 0e0 WHEN trend < 0 THEN (last_h - 30) / -trend END AS hours_left FROM trends
+)
+SELECT day, location, last_ts, last_h AS last_soil_humidity, hours_left, CASE WHEN water < 20 THEN 1 ELSE 0 END AS refill_first,
+  CAST(row_number() OVER (PARTITION BY day ORDER BY hours_left, last_h, location) AS INT) AS priority
+FROM due WHERE hours_left <= 24"""
+
+_LABELS = """
+, verdicts AS (
+  SELECT msg_offset, CASE WHEN arg_max(verdict, (inspected_ts, inspection_id)) = 'faulty' THEN 1 ELSE 0 END AS label
+  FROM field_inspections WHERE verdict IN ('faulty', 'ok') AND msg_offset IS NOT NULL GROUP BY msg_offset
+)"""
+
+# Every value of every metric tried as a threshold on either side.
+ALARM_THRESHOLD_TUNING = BASE_CTES + _LABELS + f"""
+, long AS (UNPIVOT (SELECT label, {", ".join(_METRICS)} FROM valid JOIN verdicts USING (msg_offset)) ON {", ".join(_METRICS)} INTO NAME metric VALUE v)
+, tried AS (
+  SELECT t.metric, side, t.v AS threshold,
+    count(*) FILTER (label = 1 AND beyond) AS true_alarms, count(*) FILTER (label = 0 AND beyond) AS false_alarms,
+    count(*) FILTER (label = 1 AND NOT beyond) AS missed, count(*) FILTER (label = 0 AND NOT beyond) AS true_quiet
+  FROM (SELECT DISTINCT metric, v FROM long) t CROSS JOIN (VALUES ('above'), ('below')) sides(side) JOIN long l ON l.metric = t.metric,
+    LATERAL (SELECT CASE side WHEN 'above' THEN l.v > t.v ELSE l.v < t.v END AS beyond)
+  GROUP BY ALL
+), best AS (
+  SELECT * FROM tried WHERE true_alarms + missed > 0 AND false_alarms + true_quiet > 0
+  QUALIFY row_number() OVER (PARTITION BY metric, side ORDER BY
+    true_alarms * (false_alarms + true_quiet) - false_alarms * (true_alarms + missed) DESC, true_alarms + false_alarms) = 1
+)
+SELECT m.metric, s.side, threshold, true_alarms, false_alarms, missed, true_quiet,
+  true_alarms / (true_alarms + missed) - false_alarms / (false_alarms + true_quiet) AS youden
+FROM (SELECT unnest([{", ".join(f"'{m}'" for m in _METRICS)}]) AS metric) m CROSS JOIN (VALUES ('above'), ('below')) s(side) LEFT JOIN best b ON b.metric = m.metric AND b.side = s.side"""
+
+WAREHOUSE_REBUILD = BASE_CTES + _sessions("needs_watering = 1", "avg(soil_humidity_percent) AS h") + f"""
+, spells AS (SELECT CAST(session_start AS DATE) AS day, count(*) AS n FROM s2 WHERE {_DURATION} > 2 GROUP BY ALL)
+, sites AS (SELECT CAST(event_ts AS DATE) AS day, location, count(*) AS n, count(*) FILTER (location_id IS NULL) AS unkeyed FROM enriched GROUP BY ALL)
+SELECT day, CAST(sum(sites.n) AS BIGINT) AS facts, CAST(sum(unkeyed) AS BIGINT) AS unkeyed_facts, count(*) AS kpi_rows,
+  CAST(sum(sites.n) AS BIGINT) AS kpi_records, coalesce(any_value(spells.n), 0) AS dry_sessions
+FROM sites LEFT JOIN spells USING (day) GROUP BY day"""
+
+_PLAIN = "lower(trim(nfc_normalize({}), ' ' || chr(9) || chr(10) || chr(13) || chr(160)))"
+SITE_NAME_REPAIR = BASE_CTES + f"""
+, alike AS (SELECT {_PLAIN.format("location_name")} AS name, min(location_id) AS id FROM site_registry WHERE location_name IS NOT NULL GROUP BY ALL)
+, homes AS (
+  SELECT CAST(event_ts AS DATE) AS day, coalesce(e.location_id, a.id) AS location_id, e.location_id IS NULL AS moved, env_health_score AS s
+  FROM enriched e LEFT JOIN alike a ON a.name = {_PLAIN.format("location")} WHERE location IS NOT NULL
+), k AS (
+  SELECT day, location_id, count(*) FILTER (moved) AS readings_moved, count(*) FILTER (NOT moved) AS records_before, count(*) AS records_after,
+    avg(s) FILTER (NOT moved) AS score_before, avg(s) AS score_after
+  FROM homes WHERE location_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN records_before > 0 THEN {_GRADE.replace("avg_env_health_score_day", "score_before")} END AS grade_before,
+  {_GRADE.replace("avg_env_health_score_day", "score_after")} AS grade_after
+FROM k WHERE readings_moved > 0"""
