@@ -26,11 +26,12 @@ def test_languages_of_unseen_texts(spark):
 
 def test_toxicity_of_unseen_texts(spark):
     seen = [(f"word{k} you awful fool {k}", 1) for k in range(40)] + [(f"word{k} a nice day {k}", 0) for k in range(80)] + [("awful", None), (None, 1)]
-    index = fit_examples(spark.createDataFrame(seen, "text string, toxic int"), F.col("toxic"))
+    seen = [(100 + k, *row) for k, row in enumerate(seen)]
+    index = fit_examples(spark.createDataFrame(seen, "doc_id long, text string, toxic int"), F.col("toxic"))
     new = [(1, "such an awful fool"), (2, "such a nice day"), (3, None), (4, "")]
     found = {r.doc_id: r for r in index.predict(spark.createDataFrame(new, "doc_id long, text string")).collect()}
     assert found[1].score > 0.5 > max(found[k].score for k in (2, 3, 4))
-    assert found[1].evidence and not found[3].evidence
+    assert found[1].evidence and set(found[1].evidence) <= set(range(100, 140)) and not found[3].evidence
     # Skipping blocks changes nothing: the nearest examples are those of a full comparison.
     term, weight = np.arange(len(index.vocabulary))[:2], np.array([0.8, 0.6])
     full = index.cosines(term, weight, np.arange(index.largest.shape[1]))

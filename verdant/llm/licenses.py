@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from verdant.llm.words import FOLDED, Words, phrase_hashes, word_slices
 
-MAX_REPLACED = 12
+# Words that a replaceable part may have.
+MAX_REPLACED = 40
 # Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # The mandatory wording of common notices, by label.

@@ -75,6 +75,7 @@ class ExampleIndex:
 
     vocabulary: np.ndarray
     idf: np.ndarray
+    doc_ids: list[int | None]
     toxic: np.ndarray
     vote: np.ndarray  # how many labelled texts each example stands for
     cuts: np.ndarray  # postings of term t in block b: cuts[t, b]:cuts[t, b + 1]
@@ -116,7 +117,7 @@ class ExampleIndex:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Score every row (doc_id, text): doc_id, score (0 to 1) and evidence.
 
-        The evidence lists the nearest examples' numbers. Texts without telling terms, empty and
+        The evidence lists the doc_ids of the nearest examples. Texts without telling terms, empty and
         NULL ones among them, get the share of toxic texts among such examples and no evidence.
         """
 
@@ -130,7 +131,7 @@ class ExampleIndex:
                         best, cosines = self.nearest(term[low:high], weight[low:high])
                         if len(best):
                             scores[words.first + doc[low]] = self.score(cosines, best)
-                            evidence[words.first + doc[low]] = best.tolist()
+                            evidence[words.first + doc[low]] = [self.doc_ids[k] for k in best]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")
@@ -163,9 +164,10 @@ def fit_examples(labelled: DataFrame, toxic: Column, totals: dict[int, int] | No
                 doc, term, weight = _vectors(words, vocabulary, idf)
                 starts = np.searchsorted(doc, np.arange(words.n_docs + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (term, weight)]
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(words.first, words.n_docs), *lists], ["label", "terms", "weights"])
+                own = [batch.column(c).slice(words.first, words.n_docs) for c in ("label", "doc_id")]
+                yield pa.RecordBatch.from_arrays([*own, *lists], ["label", "doc_id", "terms", "weights"])
 
-    rows = examples.mapInArrow(run, "label int, terms array<long>, weights array<double>").collect() if chosen else []
+    rows = examples.mapInArrow(run, "label int, doc_id long, terms array<long>, weights array<double>").collect() if chosen else []
     scale = {label: totals.get(label, 0) / sampled[label] for label in sampled}
     silent = [sum(scale[r.label] for r in rows if not r.terms and r.label == label) for label in (0, 1)]
     base_rate = (silent[1] + 0.1) / (sum(silent) + 1) if rows else totals.get(1, 0) / max(1, sum(totals.values()))
@@ -180,6 +182,6 @@ def fit_examples(labelled: DataFrame, toxic: Column, totals: dict[int, int] | No
     largest = np.zeros((len(vocabulary), blocks))
     np.maximum.at(largest, (term, example // BLOCK), weight)
     return ExampleIndex(
-        vocabulary, idf, np.array([r.label for r in rows], float), np.array([scale[r.label] for r in rows], float),
+        vocabulary, idf, [r.doc_id for r in rows], np.array([r.label for r in rows], float), np.array([scale[r.label] for r in rows], float),
         cuts, example[order], weight[order], largest, base_rate,
     )
