@@ -28,6 +28,8 @@ MINIMISER_WORDS = 8
 # Strings a bucket is meant to hold, and the places from which a minimiser is frequent.
 BUCKET_STRINGS = 20_000
 FREQUENT = 2_000
+# Parts into which the documents of a frequent window are dealt.
+SALTS = 16
 
 SPAN = "doc_id long, first_word long, end_word long"
 
@@ -180,7 +182,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     buckets = 1 + packed.count() // BUCKET_STRINGS
     in_buckets = packed.select(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), "doc_id", "word", "packed").groupBy("bucket").applyInArrow(_sort_bucket(window), SPAN)
     first = stored(alone.groupBy("key", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high"), "frequent-windows")
-    one_by_one = alone.join(first, ["key", "check"]).where("doc_id > low").select("doc_id", F.col("word").alias("first_word"), (F.col("word") + window).alias("end_word"))
+    # A passage that very many documents share is spread over several tasks.
+    salted = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    one_by_one = alone.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, ["key", "check", "salt"]).where("doc_id > low").select("doc_id", F.col("word").alias("first_word"), (F.col("word") + window).alias("end_word"))
     return in_buckets.unionByName(one_by_one)
 
 
