@@ -24,6 +24,21 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_long_texts_are_judged_as_surely_as_short_ones(spark):
+    pick = np.random.default_rng(3)
+    letters = {"en": list("abcdefghijklmnop"), "de": list("fghijklmnopqrstuvwxyzäöü")}
+
+    def text(lang, n):
+        return " ".join("".join(word) for word in pick.choice(letters[lang], (n, 6)))
+
+    seen = [(text(lang, 40), lang) for lang in letters for _ in range(60)]
+    model = fit_language_model(spark.createDataFrame(seen, "text string, lang string"), F.col("lang"))
+    new = [(k, text(lang, n)) for k, (lang, n) in enumerate((lang, n) for n in (1_000, 100_000) for lang in letters)]
+    found = {r.doc_id: r for r in model.predict(spark.createDataFrame(new, "doc_id long, text string")).collect()}
+    assert [found[k].lang_pred for k in range(4)] == ["en", "de"] * 2
+    assert all(abs(found[k].score - found[k + 2].score) < 0.05 for k in (0, 1))
+
+
 def test_toxicity_of_unseen_texts(spark):
     seen = [(f"word{k} you awful fool {k}", 1) for k in range(40)] + [(f"word{k} a nice day {k}", 0) for k in range(80)] + [("awful", None), (None, 1)]
     seen = [(100 + k, *row) for k, row in enumerate(seen)]

@@ -26,6 +26,8 @@ EXAMPLES_PER_LANGUAGE = 600
 LANDMARKS_PER_LANGUAGE = 48
 RIDGE = 1e-3
 UNDETERMINED = "und"
+# A long text holds nearly every run, so it is judged in pieces of about so many bytes.
+PIECE_BYTES = 8_000
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -59,6 +61,16 @@ def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def in_pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut long texts into equal pieces: the offsets of all pieces, and the number of each text's first one."""
+    sizes = np.diff(offsets)
+    n = np.maximum(1, -(-sizes // PIECE_BYTES))
+    first = np.cumsum(n) - n
+    text = np.repeat(np.arange(len(sizes)), n)
+    within = np.arange(n.sum()) - first[text]
+    return np.append(offsets[text] + within * sizes[text] // n[text], offsets[-1]), first
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -83,7 +95,8 @@ class LanguageModel:
                 for first, data, offsets in text_slices(batch.column(1)):
                     known = np.flatnonzero(_has_letter(data, offsets)) if self.languages else []
                     if len(known):
-                        values = np.clip(self.scores(presence(data, offsets)[known]), 1e-6, None)
+                        pieces, start = in_pieces(offsets)
+                        values = np.add.reduceat(np.clip(self.scores(presence(data, pieces)), 1e-6, None), start)[known]
                         best[first + known] = values.argmax(axis=1)
                         score[first + known] = values.max(axis=1) / values.sum(axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
