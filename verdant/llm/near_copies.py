@@ -203,8 +203,6 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     members = groups.join(sizes, "component").withColumnRenamed("node", "text_id").join(texts.select("text_id", "digest", "first_doc", "size"), "text_id")
-    # Stored, so that Spark knows how few they are before it moves any text.
-    members = stored(members, "group-members")
     # Every text travels once for each part that its group is dealt into.
     volume = members.agg(F.sum(F.col("size") * F.ceil(F.col("n") / BLOCK_TEXTS))).first()[0] or 0
     one_copy = docs.drop("size").join(members.withColumnRenamed("digest", "_digest"), (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("first_doc")))
