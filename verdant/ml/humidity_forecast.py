@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.session import reuse
+from verdant.session import reuse, stored
 
 AHEAD_SECONDS = 600
 # How far back each trend looks.
@@ -50,12 +50,17 @@ def minute_history(readings: DataFrame) -> DataFrame:
 
 def train_forecast(history: DataFrame, seed: int = 7) -> PipelineModel | None:
     """Learn the change over the next ten minutes; None if no minute has a later value to learn from."""
-    known = history.where("actual_10m is not null").withColumn("later_change", F.col("actual_10m") - F.col("avg_soil_humidity"))
+    known = history.where("actual_10m is not null").select(*FEATURES, (F.col("actual_10m") - F.col("avg_soil_humidity")).alias("later_change"))
+    # The forest goes over the minutes several times.
+    known = known.cache()
     if known.isEmpty():
+        known.unpersist()
         return None
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestRegressor(labelCol="later_change", predictionCol="change", numTrees=60, maxDepth=8, minInstancesPerNode=5, seed=seed)
-    return PipelineModel([features, forest.fit(features.transform(known))])
+    model = PipelineModel([features, forest.fit(features.transform(known))])
+    known.unpersist()
+    return model
 
 
 def forecast_humidity(readings: DataFrame, train_before: dt.datetime) -> DataFrame:
@@ -64,6 +69,7 @@ def forecast_humidity(readings: DataFrame, train_before: dt.datetime) -> DataFra
     Learns only from readings before ``train_before``. Without any to learn from, the forecast
     is the present value.
     """
+    readings = stored(readings.select("location", "event_ts", "soil_humidity_percent"), "humidity-readings")
     history = reuse(minute_history(readings))
     model = train_forecast(minute_history(readings.where(F.col("event_ts") < F.lit(train_before))))
     ahead = history.withColumn("change", F.lit(0.0)) if model is None else model.transform(history)
