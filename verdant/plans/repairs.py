@@ -12,7 +12,7 @@ from verdant.operators.windows import with_grade
 from verdant.plans import jobs
 from verdant.plans import readings as R
 from verdant.plans.audits import plain_name, with_plain_name
-from verdant.session import reuse, stored
+from verdant.session import stored
 from verdant.sinks.warehouse import FACT_KEY, KPI_KEY, JdbcWarehouse
 
 
@@ -36,7 +36,10 @@ def repair_site_names(spark: SparkSession, tables_dir: str, warehouse: JdbcWareh
     affected day and site become one, under the registered name. Another run changes nothing.
     """
     registry = R.registry(spark, tables_dir)
-    rows = reuse(with_repaired_site(R.enriched(spark, tables_dir), registry))
+    enriched = R.enriched(spark, tables_dir)
+    if warehouse is None:
+        enriched = enriched.select("event_ts", "location", "location_id", "env_health_score")
+    rows = with_repaired_site(stored(enriched, "enriched-readings"), registry)
     if warehouse is not None:
         facts = score_events(rows.where("moved").drop("location_id").withColumnRenamed("site_id", "location_id"))
         warehouse.upsert(jobs.fact_rows(facts), fact_table, FACT_KEY)
